@@ -106,11 +106,13 @@ def count_in_status_at(
     periods = history.where(F.col("status").isin(statuses))
     group = F.col("status") if by_status else F.lit(None).cast("string")
     point_type = F.struct(*[F.col(c) for c in dates.columns])
-    ups = periods.select(group.alias("_group"), F.col("valid_from").alias("_day"), F.lit(1).alias("_delta"))
-    downs = periods.where(F.col("valid_to") < F.lit(end_date)).select(
-        group.alias("_group"), F.date_add("valid_to", 1).alias("_day"), F.lit(-1).alias("_delta"))
+    # One pass over the periods emits both changes; an open-ended period has no "-1".
+    up = F.struct(F.col("valid_from").alias("_day"), F.lit(1).alias("_delta"))
+    down = F.when(
+        F.col("valid_to") < F.lit(end_date),
+        F.struct(F.date_add("valid_to", 1).alias("_day"), F.lit(-1).alias("_delta")))
     changes = (
-        ups.unionByName(downs)
+        periods.select(group.alias("_group"), F.inline(F.filter(F.array(up, down), lambda c: c.isNotNull())))
         .groupBy("_group", "_day")
         .agg(F.sum("_delta").alias("_delta"))
         .withColumn("_point", F.lit(None).cast(dates.select(point_type.alias("p")).schema["p"].dataType))

@@ -24,7 +24,7 @@ from idlespan.streaming.maintained import current_dimension, refresh_status
 UPSERT_CUTOFF = dt.datetime(2022, 12, 1, tzinfo=dt.timezone.utc)
 
 
-def shop_store(spark: SparkSession, root: str, n_buckets: int = 64) -> DayStore:
+def shop_store(spark: SparkSession, root: str, n_buckets: int = 16) -> DayStore:
     return DayStore(spark, root, [KEY], DAY, n_buckets)
 
 

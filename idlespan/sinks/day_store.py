@@ -21,7 +21,7 @@ safe to retry and a stream safe to restart from its checkpoint.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +36,13 @@ def entity_bucket(keys: Sequence[str], n_buckets: int) -> Column:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains (dynamic partition overwrite)."""
-    (df.write.mode("overwrite")
+    """Write ``df`` replacing only the partitions it contains (dynamic partition overwrite).
+
+    Rows are first hash-partitioned by the partition columns, so each output partition is
+    written by one task as one file instead of a small file from every task.
+    """
+    (df.repartition(*partition_by)
+       .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -45,14 +50,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 @dataclass
 class DayStore:
-    """Distinct activity days of many entities, with tables derived per bucket."""
+    """Distinct activity days of many entities, with tables derived per bucket.
+
+    ``n_buckets`` is fixed for the life of a store: it decides where each entity's days
+    live. Choose it so that one bucket of days and of each derived table is a comfortable
+    size for one write task; on a large cluster that means hundreds to thousands.
+    """
 
     spark: SparkSession
     root: str
     keys: Sequence[str]
     day_col: str = "activity_date"
-    n_buckets: int = 64
-    _has_days: bool = field(default=False, init=False)
+    n_buckets: int = 16
 
     @property
     def days_path(self) -> str:
@@ -76,7 +85,6 @@ class DayStore:
         # One distinct per load; the written files are read back for the bucket list so
         # the load is computed once. The list has at most n_buckets entries.
         overwrite_partitions(staged, self.days_path, [BUCKET, LOAD_ID])
-        self._has_days = True
         written = self.spark.read.parquet(self.days_path).where(F.col(LOAD_ID) == F.lit(load_id))
         return sorted(r[0] for r in written.select(BUCKET).distinct().collect())
 
