@@ -85,9 +85,19 @@ class DayStore:
         # One distinct per load; the written files are read back for the bucket list so
         # the load is computed once. The list has at most n_buckets entries.
         overwrite_partitions(staged, self.days_path, [BUCKET, LOAD_ID])
+        if not self._exists(self.days_path):
+            return []
         written = self.spark.read.parquet(self.days_path).where(F.col(LOAD_ID) == F.lit(load_id))
         return sorted(r[0] for r in written.select(BUCKET).distinct().collect())
 
+    def _exists(self, path: str) -> bool:
+        """True when ``path`` holds at least one data partition (a load may carry no days)."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path) and any(
+            s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(hadoop_path))
+
     def days(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """Distinct ``(keys, day, bucket)`` over all loads, optionally for some buckets only.
 

@@ -52,10 +52,9 @@ def maintain(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch)
-        if days.isEmpty():
+        if batch.isEmpty():
             return
-        touched = store.add(days, f"batch-{batch_id:010d}")
+        touched = store.add(days_of(batch), f"batch-{batch_id:010d}")
         refresh(store, touched)
 
     writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
