@@ -20,7 +20,13 @@ from idlespan.operators.gaps import (
 )
 from idlespan.operators.history import observed_status_spans, status_history, trading_spans
 from idlespan.operators.runs import collapse_runs, status_runs
-from idlespan.operators.temporal import count_in_status_at, day_span, quarter_starts, status_as_of
+from idlespan.operators.temporal import (
+    count_in_status_at,
+    day_span,
+    quarter_calendar,
+    quarter_starts,
+    status_as_of,
+)
 
 __all__ = [
     "activity_gaps",
@@ -35,6 +41,7 @@ __all__ = [
     "estimate_entities_with_gap",
     "inactive_periods",
     "observed_status_spans",
+    "quarter_calendar",
     "quarter_starts",
     "status_as_of",
     "status_history",

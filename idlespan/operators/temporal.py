@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlespan.functions.dates import END_DATE, OPEN, quarter_label, quarter_start
@@ -39,6 +39,17 @@ def quarter_starts(df: DataFrame, date_col: str) -> DataFrame:
     )
 
 
+def quarter_calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
+    """``quarter, q_start`` for every quarter start from the quarter holding ``first`` to the
+    one holding ``last``; no rows when ``first`` is after ``last``."""
+    bounds = spark.range(1).select(
+        quarter_start(F.lit(first)).alias("_first"), quarter_start(F.lit(last)).alias("_last"))
+    starts = F.when(F.col("_first") <= F.col("_last"),
+                    F.sequence("_first", "_last", F.expr("INTERVAL 3 MONTHS")))
+    return bounds.select(F.explode(starts).alias("q_start")).select(
+        quarter_label("q_start").alias("quarter"), "q_start")
+
+
 def day_span(df: DataFrame, date_col: str, day_name: str = "day") -> DataFrame:
     """Every date from the earliest to the latest value of ``date_col``, inclusive."""
     bounds = df.agg(F.min(date_col).alias("_first"), F.max(date_col).alias("_last"))

@@ -57,7 +57,10 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the sample tables")
+    return folder
 
 
 def normalise(value):

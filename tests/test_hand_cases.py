@@ -151,3 +151,13 @@ def test_keys_of_several_columns(spark, log):
                         ["region", "entity_id"])
     history = status_history(days, ["region", "entity_id"])
     assert {r[1:] for r in as_set(history)} == HISTORY
+
+
+def test_quarter_calendar(spark):
+    from idlespan.operators import quarter_calendar
+
+    rows = [tuple(r) for r in quarter_calendar(spark, dt.date(2021, 2, 14), dt.date(2022, 10, 1)).collect()]
+    assert rows[0] == ("Q1 2021", dt.date(2021, 1, 1))
+    assert rows[-1] == ("Q4 2022", dt.date(2022, 10, 1))
+    assert len(rows) == 8
+    assert quarter_calendar(spark, dt.date(2022, 1, 1), dt.date(2021, 1, 1)).count() == 0
