@@ -35,14 +35,15 @@ def entity_bucket(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], shuffle: bool = True) -> None:
     """Write ``df`` replacing only the partitions it contains (dynamic partition overwrite).
 
-    Rows are first hash-partitioned by the partition columns, so each output partition is
-    written by one task as one file instead of a small file from every task.
+    With ``shuffle``, rows are first hash-partitioned by the partition columns, so each
+    output partition is written by one task as one file instead of a small file from every
+    task. Pass ``shuffle=False`` for data that is already partitioned that way.
     """
-    (df.repartition(*partition_by)
-       .write.mode("overwrite")
+    out = df.repartition(*partition_by) if shuffle else df
+    (out.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -99,18 +100,34 @@ class DayStore:
             s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(hadoop_path))
 
     def days(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """Distinct ``(keys, day, bucket)`` over all loads, optionally for some buckets only.
+        """Distinct ``(bucket, keys, day)`` over all loads, optionally for some buckets only.
 
-        A bucket list becomes a partition filter, so other buckets are not even listed.
+        A bucket list becomes a partition filter, so other buckets are not even listed. The
+        result is hash-partitioned by bucket, once: operators keyed by ``(bucket, keys)``
+        (see ``bucket_keys``) and the bucket-partitioned write of a derived table then
+        need no further shuffle.
         """
         stored = self.spark.read.parquet(self.days_path)
         if buckets is not None:
             stored = stored.where(F.col(BUCKET).isin(list(buckets)))
-        return stored.select(*self.keys, self.day_col, BUCKET).distinct()
+        return (
+            stored.select(BUCKET, *self.keys, self.day_col)
+            .repartition(self.n_buckets, BUCKET)
+            .distinct()
+        )
+
+    @property
+    def bucket_keys(self) -> list[str]:
+        """The entity keys with the bucket in front; a bucket is a function of the keys."""
+        return [BUCKET, *self.keys]
 
     def write_derived(self, name: str, df: DataFrame) -> None:
-        """Replace the buckets present in ``df`` (which must carry ``bucket``) of a derived table."""
-        overwrite_partitions(df, self.derived_path(name), [BUCKET])
+        """Replace the buckets present in ``df`` of a derived table.
+
+        ``df`` must carry ``bucket`` and be partitioned by it, as anything computed from
+        ``days`` with ``bucket_keys`` is.
+        """
+        overwrite_partitions(df, self.derived_path(name), [BUCKET], shuffle=False)
 
     def read_derived(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.derived_path(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from idlespan.functions.dates import CLOSED
 from idlespan.operators.history import status_history, trading_spans
-from idlespan.sinks.day_store import BUCKET, DayStore
+from idlespan.sinks.day_store import BUCKET, DayStore, overwrite_partitions
 
 DIMENSION = "dimension"
 CLOSED_COUNTS = "closed_counts"
@@ -30,8 +30,7 @@ def refresh_status(store: DayStore, buckets: Sequence[int] | None, min_gap_days:
     """
     if buckets is not None and not buckets:
         return
-    days = store.days(buckets).drop(BUCKET)
-    history = store.with_bucket(status_history(days, store.keys, store.day_col, min_gap_days))
+    history = status_history(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
     store.write_derived(DIMENSION, history)
     written = store.read_derived(DIMENSION)
     if buckets is not None:
@@ -45,15 +44,15 @@ def refresh_status(store: DayStore, buckets: Sequence[int] | None, min_gap_days:
     touched = written.select(BUCKET).distinct()
     counts = touched.join(closed, BUCKET, "left").select(
         F.coalesce("n_entities", F.lit(0)).cast("bigint").alias("n_entities"), BUCKET)
-    store.write_derived(CLOSED_COUNTS, counts)
+    overwrite_partitions(counts, store.derived_path(CLOSED_COUNTS), [BUCKET])
 
 
 def refresh_spans(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30) -> None:
     """Rebuild the trading spans of ``buckets`` (all when ``None``)."""
     if buckets is not None and not buckets:
         return
-    days = store.days(buckets).drop(BUCKET)
-    store.write_derived(SPANS, store.with_bucket(trading_spans(days, store.keys, store.day_col, min_gap_days)))
+    spans = trading_spans(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
+    store.write_derived(SPANS, spans)
 
 
 def current_dimension(store: DayStore) -> DataFrame:
