@@ -12,11 +12,11 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL file ``<name>.sql`` kept beside the jobs, for DuckDB over views named like the tables."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
         return f.read()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from idlespan.plans import entities, feed, reference_sql, shops, transactions
+from idlespan.plans import entities, feed, sql_statement, shops, transactions
 from tests.conftest import assert_same_rows
 
 JOBS = [
@@ -26,12 +26,12 @@ JOBS = [
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_matches_sql(spark, sf001, module, name):
-    assert_same_rows(getattr(module, name)(spark, sf001), sf001, reference_sql(name))
+    assert_same_rows(getattr(module, name)(spark, sf001), sf001, sql_statement(name))
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_matches_sql_on_odd_rows(spark, odd, module, name):
-    assert_same_rows(getattr(module, name)(spark, odd), odd, reference_sql(name))
+    assert_same_rows(getattr(module, name)(spark, odd), odd, sql_statement(name))
 
 
 SHOP_JOBS = ["declared_closure_check", "open_shops_by_format_at_quarter_start"]
@@ -41,4 +41,4 @@ SHOP_JOBS = ["declared_closure_check", "open_shops_by_format_at_quarter_start"]
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_shop_master_jobs_match_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
-    assert_same_rows(getattr(shops, name)(spark, tables), tables, reference_sql(name))
+    assert_same_rows(getattr(shops, name)(spark, tables), tables, sql_statement(name))
