@@ -18,7 +18,7 @@ from idlespan.operators.gaps import (
     status_timeline,
     with_previous_day,
 )
-from idlespan.operators.history import observed_status_spans, status_history, trading_spans
+from idlespan.operators.history import observed_status_spans, status_changes, status_history, trading_spans
 from idlespan.operators.runs import collapse_runs, status_runs
 from idlespan.operators.temporal import (
     count_in_status_at,
@@ -44,6 +44,7 @@ __all__ = [
     "quarter_calendar",
     "quarter_starts",
     "status_as_of",
+    "status_changes",
     "status_history",
     "status_runs",
     "status_timeline",

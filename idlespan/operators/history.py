@@ -139,3 +139,19 @@ def trading_spans(
         )
         .drop("_span")
     )
+
+
+def status_changes(history: DataFrame, keys: str | Sequence[str], end_date: dt.date = END_DATE) -> DataFrame:
+    """Each change of status as an event: ``keys, change_date, change``.
+
+    A closed period gives a ``closed`` event on its first day and, unless it is still
+    current, a ``reopened`` event on the day after its last. Works on any history whose
+    closed periods sit between open ones, as those of ``status_history`` do.
+    """
+    ks = keys_of(keys)
+    closing = F.struct(F.col("valid_from").alias("change_date"), F.lit("closed").alias("change"))
+    reopening = F.when(
+        F.col("valid_to") < F.lit(end_date),
+        F.struct(F.date_add("valid_to", 1).alias("change_date"), F.lit("reopened").alias("change")))
+    return history.where(F.col("status") == F.lit(CLOSED)).select(
+        *ks, F.inline(F.filter(F.array(closing, reopening), lambda e: e.isNotNull())))

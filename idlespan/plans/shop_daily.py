@@ -30,6 +30,7 @@ from idlespan.operators import (
     observed_status_spans as observed_op,
     quarter_starts as quarter_starts_op,
     status_as_of as status_as_of_op,
+    status_changes,
     status_history,
     status_runs as runs_op,
     status_timeline as timeline_op,
@@ -162,6 +163,11 @@ def observed_status_spans(spark: SparkSession, tables_dir: str, target: str | No
     return read_csv(spark, target, history_schema(KEY))
 
 
+def shop_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every closing and reopening of a shop, as dated events: a change feed of the dimension."""
+    return status_changes(shop_history(spark, tables_dir), KEY)
+
+
 # --- counts -----------------------------------------------------------------------------
 
 

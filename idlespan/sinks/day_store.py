@@ -71,12 +71,29 @@ class DayStore:
     def derived_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def settings_path(self) -> str:
+        return f"{self.root}/settings"
+
+    def check_settings(self) -> None:
+        """Record ``n_buckets`` with the store on first use and refuse a different one later.
+
+        Entities are placed by ``hash(key) % n_buckets``; opening a store with another
+        count would look for their days in the wrong buckets.
+        """
+        self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").write.mode("ignore").parquet(
+            self.settings_path)
+        stored = self.spark.read.parquet(self.settings_path).collect()[0]["n_buckets"]
+        if stored != self.n_buckets:
+            raise ValueError(f"store at {self.root} uses {stored} buckets, not {self.n_buckets}")
+
     def add(self, days: DataFrame, load_id: str) -> list[int]:
         """Store the distinct days of one load and return the buckets they fall in.
 
         Writing the same ``load_id`` again replaces that load's files, so a retried load
         does not duplicate anything.
         """
+        self.check_settings()
         staged = (
             days.select(*self.keys, self.day_col)
             .distinct()

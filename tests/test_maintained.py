@@ -14,8 +14,13 @@ from idlespan.plans.maintenance import build_dimension, merge_load, shop_store
 from idlespan.sinks.day_store import DayStore
 from idlespan.sources.activity import activity_log, trading_days
 from idlespan.sources.tables import SHOP_DAILY, SHOP_TRANSACTIONS
-from idlespan.streaming import current_dimension, current_spans, ever_closed_total
-from idlespan.streaming.activity_stream import run_spans_stream, run_status_stream
+from idlespan.streaming import current_dimension, current_spans, ever_closed_total, maintain, read_stream
+from idlespan.streaming.activity_stream import (
+    daily_summary_days,
+    run_spans_stream,
+    run_status_stream,
+    status_refresh,
+)
 
 BASE = dt.date(2022, 1, 1)
 LOADED = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
@@ -139,3 +144,39 @@ def test_spans_stream_ends_at_batch_result(spark, tmp_path):
     expected = {tuple(r) for r in trading_spans(days, "shop_id").collect()}
     assert {tuple(r) for r in current_spans(store).select(
         "shop_id", "span_start", "span_end", "n_days").collect()} == expected
+
+
+def test_store_refuses_another_bucket_count(spark, tmp_path):
+    rows = spark.createDataFrame([(1, dt.date(2022, 1, 1), 1, LOADED)], SHOP_DAILY)
+    build_dimension(shop_store(spark, str(tmp_path / "store"), n_buckets=4), rows, "first")
+    with pytest.raises(ValueError):
+        merge_load(shop_store(spark, str(tmp_path / "store"), n_buckets=8), rows, "second")
+
+
+def test_stream_survives_a_failed_batch(spark, tmp_path):
+    """A batch that fails after its days were stored is replayed on restart and counted once."""
+    rows = daily_rows(11, n_shops=12)
+    store = DayStore(spark, str(tmp_path / "store"), ["shop_id"], "activity_date", n_buckets=3)
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    refresh = status_refresh()
+    failures = []
+
+    def refresh_failing_once(store_, buckets):
+        if not failures:
+            failures.append(buckets)
+            raise RuntimeError("lost the job after the days were written")
+        refresh(store_, buckets)
+
+    parts = land(spark, rows, SHOP_DAILY, "reported_at", landing, 3)
+    next(parts)
+    query = maintain(read_stream(spark, landing, SHOP_DAILY), store, daily_summary_days(), refresh_failing_once,
+                     checkpoint)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert failures
+    for _ in parts:
+        pass
+    maintain(read_stream(spark, landing, SHOP_DAILY), store, daily_summary_days(), refresh, checkpoint
+             ).awaitTermination()
+    df = spark.createDataFrame(rows, SHOP_DAILY)
+    assert as_set(current_dimension(store)) == as_set(batch_history(df))
