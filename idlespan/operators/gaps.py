@@ -56,9 +56,10 @@ def activity_gaps(log: DataFrame, keys: str | Sequence[str], day_col: str = "act
     to the previous distinct day and ``m - 1`` rows with a gap of 0.
 
     Repeated rows are first counted per input split, which happens before the shuffle.
-    The window then sees at most one row per day and split for each entity, and each of
-    those rows expands back to the rows of a single split, so neither a hot entity nor a
-    hot day is ever gathered into one task.
+    The window then sees at most one row per day and split for each entity. Those counted
+    rows are spread by ``(keys, day, split)`` before they expand back to the rows of a
+    single split each, so neither a hot entity nor a hot day produces its output in one
+    task.
     """
     ks = keys_of(keys)
     counted = (
@@ -75,8 +76,12 @@ def activity_gaps(log: DataFrame, keys: str | Sequence[str], day_col: str = "act
     entries = F.when(
         starts_day, F.concat(F.array(look_back), F.array_repeat(repeat, (F.col("_n") - 1).cast("int")))
     ).otherwise(F.array_repeat(repeat, F.col("_n").cast("int")))
+    # A fixed partition count: adaptive execution would otherwise merge these small rows
+    # into few tasks by their shuffle size, not by the many rows each one expands into.
+    spread = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        counted.select(*ks, day_col, F.inline(entries))
+        counted.repartition(spread, *ks, day_col, "_split")
+        .select(*ks, day_col, F.inline(entries))
         .withColumn("gap_days", days_between(day_col, "prev_date"))
     )
 

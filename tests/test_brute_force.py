@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from idlespan.functions.dates import END_DATE
 from idlespan.operators import (
@@ -165,3 +166,13 @@ def test_spans_and_closures(case):
         assert {(e, p[0], p[-1], len(p)) for p in pieces} == {s for s in spans if s[0] == e}
         gaps = [(b - a).days for a, b in zip(ds, ds[1:]) if (b - a).days >= 30]
         assert closures[e] == (len(gaps), sum(g - 1 for g in gaps))
+
+
+def test_hot_day_is_expanded_by_many_tasks(spark):
+    """One shop and day repeated in every input split must not come out of a single task."""
+    hot = spark.range(0, 16000, numPartitions=16).select(
+        F.lit(1).cast("bigint").alias("entity_id"), F.lit(dt.date(2024, 1, 1)).alias("activity_date"))
+    gaps = activity_gaps(hot, "entity_id")
+    per_task = gaps.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in per_task) == 16000
+    assert max(r["count"] for r in per_task) < 16000 // 2
