@@ -20,14 +20,17 @@ safe to retry and a stream safe to restart from its checkpoint.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "bucket"
 LOAD_ID = "load_id"
+_LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
 
 
 def entity_bucket(keys: Sequence[str], n_buckets: int) -> Column:
@@ -91,8 +94,11 @@ class DayStore:
         """Store the distinct days of one load and return the buckets they fall in.
 
         Writing the same ``load_id`` again replaces that load's files, so a retried load
-        does not duplicate anything.
+        does not duplicate anything. ``load_id`` is used as a folder name, so it is limited
+        to letters, digits and ``._-``.
         """
+        if not _LOAD_ID.fullmatch(load_id):
+            raise ValueError(f"load id {load_id!r} may hold only letters, digits and ._-")
         self.check_settings()
         staged = (
             days.select(*self.keys, self.day_col)
@@ -100,33 +106,31 @@ class DayStore:
             .withColumn(BUCKET, entity_bucket(self.keys, self.n_buckets))
             .withColumn(LOAD_ID, F.lit(load_id))
         )
-        # One distinct per load; the written files are read back for the bucket list so
-        # the load is computed once. The list has at most n_buckets entries.
         overwrite_partitions(staged, self.days_path, [BUCKET, LOAD_ID])
-        if not self._exists(self.days_path):
+        # The bucket list (at most n_buckets values) comes from the folders just written,
+        # so the load is not computed a second time; only this load's folders are listed.
+        try:
+            written = self._read_days(f"{BUCKET}=*/{LOAD_ID}={load_id}")
+        except AnalysisException:
             return []
-        written = self.spark.read.parquet(self.days_path).where(F.col(LOAD_ID) == F.lit(load_id))
         return sorted(r[0] for r in written.select(BUCKET).distinct().collect())
 
-    def _exists(self, path: str) -> bool:
-        """True when ``path`` holds at least one data partition (a load may carry no days)."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path) and any(
-            s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(hadoop_path))
+    def _read_days(self, *patterns: str) -> DataFrame:
+        paths = [f"{self.days_path}/{p}" for p in patterns] if patterns else [self.days_path]
+        return self.spark.read.option("basePath", self.days_path).parquet(*paths)
 
     def days(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """Distinct ``(bucket, keys, day)`` over all loads, optionally for some buckets only.
 
-        A bucket list becomes a partition filter, so other buckets are not even listed. The
-        result is hash-partitioned by bucket, once: operators keyed by ``(bucket, keys)``
-        (see ``bucket_keys``) and the bucket-partitioned write of a derived table then
-        need no further shuffle.
+        With a bucket list only those buckets' folders are listed and read. The result is
+        hash-partitioned by bucket, once: operators keyed by ``(bucket, keys)`` (see
+        ``bucket_keys``) and the bucket-partitioned write of a derived table then need no
+        further shuffle.
         """
-        stored = self.spark.read.parquet(self.days_path)
-        if buckets is not None:
-            stored = stored.where(F.col(BUCKET).isin(list(buckets)))
+        if buckets is None:
+            stored = self._read_days()
+        else:
+            stored = self._read_days(*[f"{BUCKET}={b}" for b in buckets])
         return (
             stored.select(BUCKET, *self.keys, self.day_col)
             .repartition(self.n_buckets, BUCKET)
