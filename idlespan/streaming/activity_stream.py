@@ -102,10 +102,14 @@ def run_status_stream(
     store: DayStore,
     checkpoint: str,
     min_gap_days: int = 30,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every daily summary file that has arrived in ``source`` and stop."""
-    query = maintain(
-        read_stream(spark, source, schema), store, daily_summary_days(), status_refresh(min_gap_days), checkpoint)
+    """Process every daily summary file that has arrived in ``source`` and stop.
+
+    ``max_files_per_trigger`` bounds the size of each micro-batch when a backlog has built up.
+    """
+    rows = read_stream(spark, source, schema, max_files_per_trigger)
+    query = maintain(rows, store, daily_summary_days(), status_refresh(min_gap_days), checkpoint)
     query.awaitTermination()
 
 
@@ -116,8 +120,12 @@ def run_spans_stream(
     store: DayStore,
     checkpoint: str,
     min_gap_days: int = 30,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every payment file that has arrived in ``source`` and stop."""
-    query = maintain(
-        read_stream(spark, source, schema), store, payment_days_of(), spans_refresh(min_gap_days), checkpoint)
+    """Process every payment file that has arrived in ``source`` and stop.
+
+    ``max_files_per_trigger`` bounds the size of each micro-batch when a backlog has built up.
+    """
+    rows = read_stream(spark, source, schema, max_files_per_trigger)
+    query = maintain(rows, store, payment_days_of(), spans_refresh(min_gap_days), checkpoint)
     query.awaitTermination()

@@ -176,3 +176,13 @@ def test_hot_day_is_expanded_by_many_tasks(spark):
     per_task = gaps.groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in per_task) == 16000
     assert max(r["count"] for r in per_task) < 16000 // 2
+
+
+def test_every_activity_day_is_open(case):
+    rows, _, days = case
+    periods: dict[int, list] = {}
+    for r in status_history(days, "entity_id").collect():
+        periods.setdefault(r[0], []).append(r)
+    for e, day in rows:
+        holding = [p for p in periods[e] if p[2] <= day <= p[3]]
+        assert len(holding) == 1 and holding[0][1] == "open"
