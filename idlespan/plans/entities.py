@@ -73,3 +73,14 @@ def observed_status_spans_customers(spark: SparkSession, tables_dir: str) -> Dat
 def status_history_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open/closed dimension of users from their event days, with a three-day threshold."""
     return status_history(user_days(spark, tables_dir), ENTITY, DAY, 3)
+
+
+# The jobs of this module, each (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "status_history_suppliers",
+    "suppliers_ever_closed",
+    "suppliers_open_at_quarter_start",
+    "status_history_customers",
+    "observed_status_spans_customers",
+    "status_history_events",
+)

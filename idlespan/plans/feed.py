@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlespan.operators import count_entities_with_gap, count_in_status_at, status_history
+from idlespan.operators import count_in_status_at, status_history
 from idlespan.plans.shop_daily import DAY, HISTORY_ORDER, KEY, THRESHOLD, report_quarters, shop_activity
 from idlespan.session import new_job_dir
 from idlespan.sinks.files import history_schema, read_csv, write_csv, write_table
@@ -41,8 +41,8 @@ def shop_daily_quarantine(spark: SparkSession, tables_dir: str, target: str | No
     """Every franchise line that cannot feed the log, with its reason.
 
     Writes ``<target>/typed`` (the usable lines) and ``<target>/rejected`` beside it, and
-    returns the rejected lines. Both come from one classification of each line, so a line
-    is in exactly one of them.
+    returns the rejected lines. Both apply the same classification to each line, so a
+    line is in exactly one of them; each write is one narrow pass over the lines.
     """
     target = target or new_job_dir(spark, "shop_daily_quarantine")
     lines = feed_as_csv_lines(spark, tables_dir)
@@ -92,6 +92,11 @@ def status_history_combined_sources(spark: SparkSession, tables_dir: str) -> Dat
     return status_history(days, KEY, DAY, THRESHOLD)
 
 
-def feed_closed_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: shops ever closed according to the franchise lines alone."""
-    return count_entities_with_gap(feed_days(spark, tables_dir), KEY, DAY, THRESHOLD)
+# The jobs of this module, each (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "shop_daily_typed",
+    "shop_daily_quarantine",
+    "shop_status_dimension_csv",
+    "shop_status_report",
+    "status_history_combined_sources",
+)

@@ -59,3 +59,9 @@ def shop_status_upsert(spark: SparkSession, tables_dir: str, root: str | None =
     build_dimension(store, rows.where(F.col("reported_at") < cutoff), "before-cutoff")
     merge_load(store, rows.where(F.col("reported_at") >= cutoff), "from-cutoff")
     return current_dimension(store)
+
+
+# The jobs of this module, each (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "shop_status_upsert",
+)

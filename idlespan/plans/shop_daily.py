@@ -254,3 +254,34 @@ def shop_status_on_date(spark: SparkSession, tables_dir: str, day: dt.date = STA
         .where((F.col("valid_from") <= d) & (d <= F.col("valid_to")))
         .select(KEY, "status", "valid_from", "valid_to")
     )
+
+
+# The jobs of this module, each (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "activity_log",
+    "activity_gaps",
+    "inactive_periods",
+    "status_timeline",
+    "status_timeline_distinct",
+    "status_runs",
+    "collapse_runs",
+    "shop_status_dimension",
+    "status_history_first_200",
+    "status_history_threshold_31",
+    "status_history_as_reported",
+    "status_history_closing_silence",
+    "observed_status_spans",
+    "shop_status_changes",
+    "shops_ever_closed",
+    "shops_ever_closed_approx",
+    "shops_ever_in_status",
+    "closures_per_shop",
+    "quarter_starts",
+    "status_as_of",
+    "shops_open_at_quarter_start",
+    "shops_open_at_quarter_start_filled",
+    "closed_shops_at_quarter_start",
+    "shops_in_status_at_quarter_start",
+    "open_shops_daily",
+    "shop_status_on_date",
+)

@@ -55,3 +55,10 @@ def open_shops_by_format_at_quarter_start(spark: SparkSession, tables_dir: str)
     with_format = history.join(formats, KEY, "left")
     pairs = status_as_of(with_format, report_quarters(spark, tables_dir), "q_start")
     return pairs.groupBy("q_start", "shop_format").agg(F.count(F.lit(1)).alias("n_entities"))
+
+
+# The jobs of this module, each (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "declared_closure_check",
+    "open_shops_by_format_at_quarter_start",
+)

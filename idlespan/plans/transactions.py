@@ -28,3 +28,10 @@ def shop_activity_from_transactions(spark: SparkSession, tables_dir: str) -> Dat
 def shop_status_from_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shop dimension built from payment days."""
     return status_history(payment_days(payments(spark, tables_dir), date_name=DAY), KEY, DAY, THRESHOLD)
+
+
+# The jobs of this module, each (spark, tables_dir) -> DataFrame.
+JOBS = (
+    "shop_activity_from_transactions",
+    "shop_status_from_transactions",
+)

@@ -25,21 +25,26 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
 
 def activity_log(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     date: str,
     key_name: str | None = None,
     date_name: str = "activity_date",
 ) -> DataFrame:
     """Typed ``(key, day)`` pairs from any table; rows with a NULL key or day are dropped.
 
-    Repeated rows are kept, so the result is a multiset. ``date`` may be a date, a
-    timestamp (its calendar date is used) or ISO text.
+    ``key`` is one column or several (then ``key_name`` does not apply). Repeated rows are
+    kept, so the result is a multiset. ``date`` may be a date, a timestamp (its calendar
+    date is used) or ISO text.
     """
-    key_name = key_name or key
+    ks = _keys(key)
+    names = [key_name or ks[0]] if len(ks) == 1 else ks
+    usable = F.col(ks[0]).isNotNull()
+    for k in [*ks[1:], date]:
+        usable = usable & F.col(k).isNotNull()
     day: Column = as_date(date)
     return (
-        df.where(F.col(key).isNotNull() & F.col(date).isNotNull())
-        .select(F.col(key).alias(key_name), day.alias(date_name))
+        df.where(usable)
+        .select(*[F.col(k).alias(n) for k, n in zip(ks, names)], day.alias(date_name))
         .where(F.col(date_name).isNotNull())
     )
 

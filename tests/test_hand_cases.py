@@ -147,8 +147,7 @@ def test_closing_silence(spark, log):
 
 def test_keys_of_several_columns(spark, log):
     two_keys = log.withColumn("region", F.lit("north"))
-    days = trading_days(activity_log(two_keys, "entity_id", "day").withColumn("region", F.lit("north")),
-                        ["region", "entity_id"])
+    days = trading_days(activity_log(two_keys, ["region", "entity_id"], "day"), ["region", "entity_id"])
     history = status_history(days, ["region", "entity_id"])
     assert {r[1:] for r in as_set(history)} == HISTORY
 
