@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from idlespan.functions.dates import as_date
 
@@ -34,14 +35,17 @@ def activity_log(
 
     ``key`` is one column or several (then ``key_name`` does not apply). Repeated rows are
     kept, so the result is a multiset. ``date`` may be a date, a timestamp (its calendar
-    date is used) or ISO text.
+    date is used) or ISO text (a value that is not a date is dropped).
     """
     ks = _keys(key)
     names = [key_name or ks[0]] if len(ks) == 1 else ks
     usable = F.col(ks[0]).isNotNull()
     for k in [*ks[1:], date]:
         usable = usable & F.col(k).isNotNull()
-    day: Column = as_date(date)
+    # Text dates are parsed without raising under ANSI mode: a malformed one becomes NULL
+    # and its row is dropped like a row without a date.
+    text = isinstance(df.schema[date].dataType, T.StringType)
+    day: Column = F.try_to_date(F.col(date)) if text else as_date(date)
     return (
         df.where(usable)
         .select(*[F.col(k).alias(n) for k, n in zip(ks, names)], day.alias(date_name))

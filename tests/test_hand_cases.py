@@ -160,3 +160,10 @@ def test_quarter_calendar(spark):
     assert rows[-1] == ("Q4 2022", dt.date(2022, 10, 1))
     assert len(rows) == 8
     assert quarter_calendar(spark, dt.date(2022, 1, 1), dt.date(2021, 1, 1)).count() == 0
+
+
+def test_text_dates_that_are_not_dates_are_dropped(spark):
+    rows = [(1, "2024-01-01"), (1, "2024-02-31"), (1, "not a day"), (1, "2024-03-01")]
+    df = spark.createDataFrame(rows, "entity_id bigint, day string")
+    days = trading_days(activity_log(df, "entity_id", "day"), "entity_id")
+    assert sorted(r[1] for r in days.collect()) == [d("01-01"), d("03-01")]
