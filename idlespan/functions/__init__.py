@@ -7,7 +7,6 @@ from idlespan.functions.dates import (
     STATUSES,
     as_date,
     days_between,
-    end_date_lit,
     quarter_label,
     quarter_start,
 )
@@ -27,7 +26,6 @@ __all__ = [
     "as_date",
     "days_between",
     "digits_to_long",
-    "end_date_lit",
     "is_ascii_digits",
     "iso_date",
     "quarter_label",

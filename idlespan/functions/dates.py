@@ -29,10 +29,6 @@ def as_date(col: str | Column) -> Column:
     return F.to_date(F.col(col) if isinstance(col, str) else col)
 
 
-def end_date_lit(end_date: dt.date = END_DATE) -> Column:
-    return F.lit(end_date)
-
-
 def quarter_start(col: str | Column) -> Column:
     """First day of the calendar quarter holding a date."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "quarter")

@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 from idlespan.functions.dates import CLOSED, END_DATE, OPEN, days_between
 from idlespan.operators.gaps import check_threshold, day_window, is_gap, keys_of, with_previous_day
 
-HISTORY_COLUMNS = ("status", "valid_from", "valid_to")
-
-
 def status_history(
     days: DataFrame,
     keys: str | Sequence[str],

@@ -152,6 +152,3 @@ class DayStore:
 
     def read_derived(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.derived_path(name))
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, entity_bucket(self.keys, self.n_buckets))
