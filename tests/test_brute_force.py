@@ -7,6 +7,8 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from idlespan.functions.dates import END_DATE
@@ -186,3 +188,15 @@ def test_every_activity_day_is_open(case):
     for e, day in rows:
         holding = [p for p in periods[e] if p[2] <= day <= p[3]]
         assert len(holding) == 1 and holding[0][1] == "open"
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    offsets=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 200)), min_size=1, max_size=40),
+    t=st.integers(2, 40),
+)
+def test_history_matches_model_on_generated_logs(spark, offsets, t):
+    rows = [(e, BASE + dt.timedelta(days=o)) for e, o in offsets]
+    days = trading_days(spark.createDataFrame(rows, "entity_id bigint, activity_date date"), "entity_id")
+    expected = {(e, *p) for e, ds in by_entity(rows).items() for p in model_history(ds, t)}
+    assert {tuple(r) for r in status_history(days, "entity_id", min_gap_days=t).collect()} == expected
