@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from idlespan.plans import entities, feed, sql_statement, shops, transactions
+from idlespan.plans import entities, feed, shop_daily, shops, sql_statement, transactions
 from tests.conftest import assert_same_rows
 
 JOBS = [
@@ -42,3 +42,37 @@ SHOP_JOBS = ["declared_closure_check", "open_shops_by_format_at_quarter_start"]
 def test_shop_master_jobs_match_sql(spark, request, folder, name):
     tables = request.getfixturevalue(folder)
     assert_same_rows(getattr(shops, name)(spark, tables), tables, sql_statement(name))
+
+
+def _history_ctes(name: str) -> str:
+    """The statement of a history job without its final SELECT, to build further on."""
+    text = sql_statement(name)
+    return text[: text.rindex("SELECT shop_id, status, valid_from, valid_to FROM history")]
+
+
+def test_report_writes_all_three_outputs(spark, sf001, tmp_path):
+    target = str(tmp_path / "report")
+    dimension = feed.shop_status_report(spark, sf001, target=target)
+    assert_same_rows(dimension, sf001, sql_statement("shop_status_report"))
+    ctes = _history_ctes("shop_status_report")
+    assert_same_rows(spark.read.parquet(f"{target}/ever_closed"), sf001,
+                     ctes + "SELECT count(DISTINCT shop_id) AS n_entities FROM history WHERE status = 'closed'")
+    open_counts = spark.read.parquet(f"{target}/open_at_quarter_start")
+    assert_same_rows(open_counts, sf001, ctes + """SELECT q.q_start, count(*) AS n_entities
+FROM history h JOIN report_quarters q ON q.q_start BETWEEN h.valid_from AND h.valid_to
+WHERE h.status = 'open' GROUP BY q.q_start""")
+    starts = [r[0] for r in open_counts.collect()]
+    assert starts == sorted(starts)
+
+
+def test_quarantine_writes_typed_lines_beside_rejected(spark, sf001, tmp_path):
+    target = str(tmp_path / "quarantine")
+    feed.shop_daily_quarantine(spark, sf001, target=target)
+    assert_same_rows(spark.read.parquet(f"{target}/typed"), sf001, sql_statement("shop_daily_typed"))
+
+
+def test_dimension_rerun_leaves_the_same_table(spark, sf001, tmp_path):
+    target = str(tmp_path / "dimension")
+    first = sorted(map(tuple, shop_daily.shop_status_dimension(spark, sf001, target=target).collect()))
+    again = sorted(map(tuple, shop_daily.shop_status_dimension(spark, sf001, target=target).collect()))
+    assert first == again
