@@ -137,6 +137,18 @@ class DayStore:
             .distinct()
         )
 
+    def compact_into(self, root: str, load_id: str = "compacted") -> "DayStore":
+        """Copy this store's days into a new store at ``root`` as a single load.
+
+        A long-running stream leaves one small partition per bucket and micro-batch;
+        reading them all gets slower with time. Compacting writes each bucket's days as one
+        partition of a new store; refresh its derived tables with ``buckets=None`` and point
+        the stream at it. The old store is left as it is for its owner to retire.
+        """
+        compacted = DayStore(self.spark, root, self.keys, self.day_col, self.n_buckets)
+        compacted.add(self.days().drop(BUCKET), load_id)
+        return compacted
+
     @property
     def bucket_keys(self) -> list[str]:
         """The entity keys with the bucket in front; a bucket is a function of the keys."""

@@ -14,7 +14,14 @@ from idlespan.plans.maintenance import build_dimension, merge_load, shop_store
 from idlespan.sinks.day_store import DayStore
 from idlespan.sources.activity import activity_log, trading_days
 from idlespan.sources.tables import SHOP_DAILY, SHOP_TRANSACTIONS
-from idlespan.streaming import current_dimension, current_spans, ever_closed_total, maintain, read_stream
+from idlespan.streaming import (
+    current_dimension,
+    current_spans,
+    ever_closed_total,
+    maintain,
+    read_stream,
+    refresh_status,
+)
 from idlespan.streaming.activity_stream import (
     daily_summary_days,
     run_spans_stream,
@@ -180,3 +187,15 @@ def test_stream_survives_a_failed_batch(spark, tmp_path):
              ).awaitTermination()
     df = spark.createDataFrame(rows, SHOP_DAILY)
     assert as_set(current_dimension(store)) == as_set(batch_history(df))
+
+
+def test_compacted_store_rebuilds_the_same_dimension(spark, tmp_path):
+    df = spark.createDataFrame(daily_rows(13, n_shops=10), SHOP_DAILY)
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=4)
+    build_dimension(store, df.where(F.col("reported_at") < F.lit(LOADED + dt.timedelta(days=100))), "a")
+    merge_load(store, df.where(F.col("reported_at") >= F.lit(LOADED + dt.timedelta(days=100))), "b")
+    compacted = store.compact_into(str(tmp_path / "compacted"))
+    refresh_status(compacted, None)
+    assert as_set(current_dimension(compacted)) == as_set(current_dimension(store))
+    loads = {p.name for p in (tmp_path / "compacted" / "days").glob("bucket=*/load_id=*")}
+    assert loads == {"load_id=compacted"}
