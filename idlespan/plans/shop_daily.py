@@ -64,10 +64,20 @@ def shop_days(spark: SparkSession, tables_dir: str, reported_before: dt.datetime
     return trading_days(shop_activity(spark, tables_dir, reported_before), KEY, DAY)
 
 
-def shop_history(spark: SparkSession, tables_dir: str, min_gap_days: int = THRESHOLD, **kwargs) -> DataFrame:
-    """The open/closed dimension of every shop: ``shop_id, status, valid_from, valid_to``."""
-    reported_before = kwargs.pop("reported_before", None)
-    return status_history(shop_days(spark, tables_dir, reported_before), KEY, DAY, min_gap_days, **kwargs)
+def shop_history(
+    spark: SparkSession,
+    tables_dir: str,
+    min_gap_days: int = THRESHOLD,
+    reported_before: dt.datetime | None = None,
+    as_of: dt.date | None = None,
+) -> DataFrame:
+    """The open/closed dimension of every shop: ``shop_id, status, valid_from, valid_to``.
+
+    ``reported_before`` keeps only rows loaded before an instant; ``as_of`` closes shops
+    whose silence up to that day meets the threshold (see ``status_history``).
+    """
+    days = shop_days(spark, tables_dir, reported_before)
+    return status_history(days, KEY, DAY, min_gap_days, as_of=as_of)
 
 
 def report_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
