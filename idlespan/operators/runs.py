@@ -49,21 +49,18 @@ def collapse_runs(
 ) -> DataFrame:
     """One type 2 row per run: ``keys, status, valid_from, valid_to``.
 
-    A run starts on its first day and ends the day before the next run's first day; the
-    last run ends on ``end_date``.
+    Only the first row of each run is kept; a run ends the day before the next run's
+    first row, and the last run ends on ``end_date``. Both steps share the window of
+    ``status_runs``, so no aggregate or further shuffle is needed.
     """
     ks = keys_of(keys)
-    nxt = F.lead(day_col).over(day_window(ks, day_col))
-    return (
-        runs.withColumn("_next", nxt)
-        .groupBy(*ks, status_col, "run_id", "is_last_run")
-        .agg(F.min(day_col).alias("valid_from"), F.max("_next").alias("_next"))
-        .select(
-            *ks,
-            F.col(status_col).alias("status"),
-            "valid_from",
-            F.when(F.col("is_last_run"), F.lit(end_date))
-            .otherwise(F.date_sub("_next", 1))
-            .alias("valid_to"),
-        )
+    w = day_window(ks, day_col)
+    first_rows = runs.withColumn(
+        "_first", F.coalesce(F.lag("run_id").over(w) != F.col("run_id"), F.lit(True))).where("_first")
+    next_start = F.lead(day_col).over(w)
+    return first_rows.select(
+        *ks,
+        F.col(status_col).alias("status"),
+        F.col(day_col).alias("valid_from"),
+        F.coalesce(F.date_sub(next_start, 1), F.lit(end_date)).alias("valid_to"),
     )

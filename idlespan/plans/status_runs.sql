@@ -13,16 +13,16 @@ timeline AS (
     UNION ALL
     SELECT shop_id, prev_day + 1, 'closed' FROM stepped WHERE day - prev_day >= 30
 ),
-changes AS (
-    SELECT *, CASE WHEN status <> lag(status) OVER (PARTITION BY shop_id ORDER BY activity_date)
-                   THEN 1 ELSE 0 END AS changed
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY activity_date)
+              - row_number() OVER (PARTITION BY shop_id, status ORDER BY activity_date) AS island
     FROM timeline
 ),
-runs AS (
-    SELECT shop_id, activity_date, status,
-           CAST(sum(changed) OVER (PARTITION BY shop_id ORDER BY activity_date) AS BIGINT) AS run_id
-    FROM changes
+island_starts AS (
+    SELECT *, min(activity_date) OVER (PARTITION BY shop_id, status, island) AS island_start
+    FROM islands
 )
-SELECT shop_id, activity_date, status, run_id,
-       run_id = max(run_id) OVER (PARTITION BY shop_id) AS is_last_run
-FROM runs
+SELECT shop_id, activity_date, status,
+       CAST(dense_rank() OVER (PARTITION BY shop_id ORDER BY island_start) - 1 AS BIGINT) AS run_id,
+       island_start = max(island_start) OVER (PARTITION BY shop_id) AS is_last_run
+FROM island_starts
