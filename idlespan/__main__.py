@@ -1,11 +1,12 @@
 """Run one ready-made job and write its result.
 
-    spark-submit -m idlespan JOB --tables DIR --output PATH [--format parquet|csv]
+    python -m idlespan JOB --tables DIR --output PATH [--format parquet|csv]
 
-or ``python -m idlespan ...`` with PySpark installed. ``DIR`` holds the input tables as
-``<name>.parquet``; the result replaces ``PATH``. The session comes from the launcher's
-configuration; jobs that keep state or intermediate tables put them under
-``spark.checkpoint.dir``, which must be set to shared storage on a cluster.
+``DIR`` holds the input tables as ``<name>.parquet``; the result replaces ``PATH``. The
+session is built from the environment's Spark configuration (``spark-defaults.conf`` or
+``PYSPARK_SUBMIT_ARGS``); on a cluster, submit a script that calls ``main`` with
+``spark-submit --py-files`` carrying this package. Jobs that keep state or intermediate
+tables put them under ``spark.checkpoint.dir``, which must be shared storage on a cluster.
 """
 
 from __future__ import annotations
