@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +66,7 @@ class DayStore:
     keys: Sequence[str]
     day_col: str = "activity_date"
     n_buckets: int = 16
+    _settings_checked: bool = field(default=False, init=False, repr=False)
 
     @property
     def days_path(self) -> str:
@@ -84,11 +85,14 @@ class DayStore:
         Entities are placed by ``hash(key) % n_buckets``; opening a store with another
         count would look for their days in the wrong buckets.
         """
+        if self._settings_checked:
+            return
         self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").write.mode("ignore").parquet(
             self.settings_path)
         stored = self.spark.read.parquet(self.settings_path).collect()[0]["n_buckets"]
         if stored != self.n_buckets:
             raise ValueError(f"store at {self.root} uses {stored} buckets, not {self.n_buckets}")
+        self._settings_checked = True
 
     def add(self, days: DataFrame, load_id: str) -> list[int]:
         """Store the distinct days of one load and return the buckets they fall in.
