@@ -12,7 +12,6 @@ from idlespan.functions.dates import (
 )
 from idlespan.functions.text import (
     digits_to_long,
-    is_ascii_digits,
     iso_date,
     signed_digits_to_long,
     stripped,
@@ -26,7 +25,6 @@ __all__ = [
     "as_date",
     "days_between",
     "digits_to_long",
-    "is_ascii_digits",
     "iso_date",
     "quarter_label",
     "quarter_start",

@@ -29,11 +29,6 @@ def stripped(col: str | Column) -> Column:
     return F.regexp_replace(_c(col), _EDGE_SPACE, "")
 
 
-def is_ascii_digits(col: str | Column) -> Column:
-    """True when the stripped cell is one or more ASCII digits; NULL cells give false."""
-    return F.coalesce(stripped(col).rlike(_DIGITS), F.lit(False))
-
-
 def digits_to_long(col: str | Column) -> Column:
     """The integer value of an all-digit cell (leading zeros allowed), else NULL.
 
