@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from idlespan.operators import count_in_status_at, status_as_of
+from idlespan.operators import count_in_status_at, status_as_of, status_history
 from idlespan.plans import shop_daily, transactions
+from idlespan.plans.maintenance import daily_rows, load_days, shop_store
 
 
 def plan_of(df) -> str:
@@ -57,3 +58,11 @@ def test_large_calendar_joins_on_month_buckets(spark, sf001):
     counts = count_in_status_at(history, calendar, "day", statuses=("open", "closed"), by_status=True)
     pairs = by_bucket.groupBy("day", "status").count()
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, pairs.collect()))
+
+
+def test_store_refresh_shuffles_once(spark, sf001, tmp_path):
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=4)
+    store.add(load_days(daily_rows(spark, sf001)), "all")
+    history = status_history(store.days([0, 1]), store.bucket_keys, store.day_col)
+    plan = plan_of(history)
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(bucket" in plan
