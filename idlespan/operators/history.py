@@ -32,6 +32,7 @@ def status_history(
     min_gap_days: int = 30,
     end_date: dt.date = END_DATE,
     as_of: dt.date | None = None,
+    with_last_day: bool = False,
 ) -> DataFrame:
     """The open/closed type 2 dimension of each entity: ``keys, status, valid_from, valid_to``.
 
@@ -43,12 +44,17 @@ def status_history(
     By default the last period stays open until ``end_date``, whatever the final silence.
     With ``as_of``, days after it are ignored, and an entity whose last day ``d`` has
     ``as_of - d >= min_gap_days`` is closed from ``d + 1`` until ``end_date``.
+
+    With ``with_last_day`` a ``last_day`` column holds the entity's last activity day on its
+    current (last) period and NULL on the others; maintained tables use it to extend a
+    history from new days without reading the old ones.
     """
     check_threshold(min_gap_days)
     ks = keys_of(keys)
     end = F.lit(end_date)
     if as_of is not None:
         days = days.where(F.col(day_col) <= F.lit(as_of))
+    if as_of is not None or with_last_day:
         days = days.withColumn("_last_day", F.max(day_col).over(Window.partitionBy(*ks)))
     gapped = with_previous_day(days, ks, day_col)
     starts = gapped.where(F.col("prev_date").isNull() | is_gap(F.col("gap_days"), min_gap_days))
@@ -58,30 +64,28 @@ def status_history(
     open_until = F.col("_open_until")
     is_last = F.col("_is_last")
 
+    no_day = F.lit(None).cast("date")
+
+    def period(status: str, valid_from, valid_to, last_day=no_day):
+        fields = [F.lit(status).alias("status"), valid_from.alias("valid_from"), valid_to.alias("valid_to")]
+        if with_last_day:
+            fields.append(last_day.alias("last_day"))
+        return F.struct(*fields)
+
     closed_before = F.when(
         F.col("prev_date").isNotNull(),
-        F.struct(
-            F.lit(CLOSED).alias("status"),
-            F.date_add("prev_date", 1).alias("valid_from"),
-            F.date_sub(day_col, 1).alias("valid_to"),
-        ),
+        period(CLOSED, F.date_add("prev_date", 1), F.date_sub(day_col, 1)),
     )
     if as_of is None:
         open_to = F.coalesce(open_until, end)
         closed_after = F.lit(None)
+        open_last_day = F.when(is_last, F.col("_last_day")) if with_last_day else no_day
     else:
         silent = is_last & (days_between(F.lit(as_of), "_last_day") >= F.lit(min_gap_days))
         open_to = F.coalesce(open_until, F.when(silent, F.col("_last_day")).otherwise(end))
-        closed_after = F.when(
-            silent,
-            F.struct(
-                F.lit(CLOSED).alias("status"),
-                F.date_add("_last_day", 1).alias("valid_from"),
-                end.alias("valid_to"),
-            ),
-        )
-    open_period = F.struct(
-        F.lit(OPEN).alias("status"), F.col(day_col).alias("valid_from"), open_to.alias("valid_to"))
+        closed_after = F.when(silent, period(CLOSED, F.date_add("_last_day", 1), end, F.col("_last_day")))
+        open_last_day = F.when(is_last & ~silent, F.col("_last_day"))
+    open_period = period(OPEN, F.col(day_col), open_to, open_last_day)
     periods = F.filter(F.array(closed_before, open_period, closed_after), lambda p: p.isNotNull())
     return starts.select(*ks, F.inline(periods))
 

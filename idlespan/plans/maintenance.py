@@ -46,7 +46,7 @@ def build_dimension(store: DayStore, rows: DataFrame, load_id: str, min_gap_days
 def merge_load(store: DayStore, rows: DataFrame, load_id: str, min_gap_days: int = THRESHOLD) -> list[int]:
     """Merge a later load and return the buckets that were rewritten."""
     touched = store.add(load_days(rows), load_id)
-    refresh_status(store, touched, min_gap_days)
+    refresh_status(store, touched, min_gap_days, load_id)
     return touched
 
 

@@ -114,7 +114,7 @@ class DayStore:
         # The bucket list (at most n_buckets values) comes from the folders just written,
         # so the load is not computed a second time; only this load's folders are listed.
         try:
-            written = self._read_days(f"{BUCKET}=*/{LOAD_ID}={load_id}")
+            written = self.load_days(load_id)
         except AnalysisException:
             return []
         return sorted(r[0] for r in written.select(BUCKET).distinct().collect())
@@ -166,5 +166,21 @@ class DayStore:
         """
         overwrite_partitions(df, self.derived_path(name), [BUCKET], shuffle=False)
 
-    def read_derived(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.derived_path(name))
+    def read_derived(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A derived table, or only the partitions of ``buckets`` (read by their folders)."""
+        path = self.derived_path(name)
+        if buckets is None:
+            return self.spark.read.parquet(path)
+        chosen = ",".join(str(b) for b in buckets)
+        return self.spark.read.option("basePath", path).parquet(f"{path}/{BUCKET}={{{chosen}}}")
+
+    def has_derived(self, name: str) -> bool:
+        try:
+            self.spark.read.parquet(self.derived_path(name)).schema
+        except AnalysisException:
+            return False
+        return True
+
+    def load_days(self, load_id: str) -> DataFrame:
+        """The ``(bucket, keys, day)`` rows stored by one load."""
+        return self._read_days(f"{BUCKET}=*/{LOAD_ID}={load_id}").select(BUCKET, *self.keys, self.day_col)

@@ -24,7 +24,7 @@ from idlespan.sources.activity import FIRST_VALID_PAYMENT_DAY, activity_log
 from idlespan.streaming.maintained import refresh_spans, refresh_status
 
 DaysOf = Callable[[DataFrame], DataFrame]
-Refresh = Callable[[DayStore, Sequence[int]], None]
+Refresh = Callable[[DayStore, Sequence[int], str], None]
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,8 +54,9 @@ def maintain(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        touched = store.add(days_of(batch), f"batch-{batch_id:010d}")
-        refresh(store, touched)
+        load_id = f"batch-{batch_id:010d}"
+        touched = store.add(days_of(batch), load_id)
+        refresh(store, touched, load_id)
 
     writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -88,11 +89,11 @@ def payment_days_of(
 
 
 def status_refresh(min_gap_days: int = 30) -> Refresh:
-    return lambda store, buckets: refresh_status(store, buckets, min_gap_days)
+    return lambda store, buckets, load_id: refresh_status(store, buckets, min_gap_days, load_id)
 
 
 def spans_refresh(min_gap_days: int = 30) -> Refresh:
-    return lambda store, buckets: refresh_spans(store, buckets, min_gap_days)
+    return lambda store, buckets, load_id: refresh_spans(store, buckets, min_gap_days, load_id)
 
 
 def run_status_stream(

@@ -1,19 +1,28 @@
 """Tables kept current from a ``DayStore``: the open/closed dimension, the per-bucket count
 of entities ever closed, and trading spans.
 
-Each refresh recomputes the given buckets from all of their stored days and replaces
-those bucket partitions, so the result after any sequence of loads equals a batch build
-over all rows, and late rows are handled like any others.
+A refresh replaces the partitions of the buckets a load touched, so the result after any
+sequence of loads equals a batch build over all rows, late rows included.
+
+Most rows arrive in order, and a day after an entity's last known day can only change the
+entity's current (last) period. The maintained dimension keeps that last day on the
+current period's row, so for such entities the new rows come from the load's days and the
+current row alone. Entities seen for the first time, and entities that received a day on
+or before their last known day (a late or re-reported row), are recomputed from all of
+their stored days. The new rows are checkpointed before they replace the partitions they
+were read from; if a failure leaves some buckets already updated, replaying the load finds
+its days no longer after the last known day there and recomputes those entities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlespan.functions.dates import CLOSED
+from idlespan.functions.dates import CLOSED, END_DATE
 from idlespan.operators.history import status_history, trading_spans
 from idlespan.sinks.day_store import BUCKET, DayStore, overwrite_partitions
 
@@ -22,19 +31,83 @@ CLOSED_COUNTS = "closed_counts"
 SPANS = "spans"
 
 
-def refresh_status(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30) -> None:
-    """Rebuild the dimension and the ever-closed counts of ``buckets`` (all when ``None``).
+def refresh_status(
+    store: DayStore,
+    buckets: Sequence[int] | None,
+    min_gap_days: int = 30,
+    load_id: str | None = None,
+) -> None:
+    """Bring the dimension and the ever-closed counts of ``buckets`` up to date with the
+    stored days (all buckets when ``None``).
 
-    The history of the touched buckets is written first; the counts are then taken from
-    the written partitions, so the history is computed once per refresh.
+    With the ``load_id`` of the load that touched the buckets, entities whose new days all
+    follow their last known day are extended from their current row; the rest of the
+    touched entities are rebuilt from their stored days.
     """
     if buckets is not None and not buckets:
         return
-    history = status_history(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
+    if load_id is None or buckets is None or not _extend(store, buckets, load_id, min_gap_days):
+        _rebuild(store, buckets, min_gap_days)
+    _write_closed_counts(store, buckets)
+
+
+def _rebuild(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int) -> None:
+    history = status_history(
+        store.days(buckets), store.bucket_keys, store.day_col, min_gap_days, with_last_day=True)
     store.write_derived(DIMENSION, history)
-    written = store.read_derived(DIMENSION)
-    if buckets is not None:
-        written = written.where(F.col(BUCKET).isin(list(buckets)))
+
+
+def _read_or_none(store: DayStore, name: str, buckets: Sequence[int]) -> DataFrame | None:
+    try:
+        df = store.read_derived(name, buckets)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
+
+
+def _extend(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days: int) -> bool:
+    """Update the touched buckets from the load's days; False when there is no dimension yet."""
+    old = _read_or_none(store, DIMENSION, buckets)
+    if old is None:
+        return False
+    bk, day = store.bucket_keys, store.day_col
+    new = store.load_days(load_id)
+    current = old.where(F.col("valid_to") == F.lit(END_DATE)).select(
+        *bk, F.col("valid_from").alias("current_start"), F.col("last_day").alias("known_last_day"))
+    firsts = new.groupBy(*bk).agg(F.min(day).alias("_first_new"))
+    known = firsts.join(current, bk, "left")
+    after_last = F.col("known_last_day").isNotNull() & (F.col("_first_new") > F.col("known_last_day"))
+    in_order = known.where(after_last).select(*bk, "current_start", "known_last_day")
+    redo = known.where(~after_last).select(*bk)
+
+    # In-order entities: the current period, continued by the new days from the last day.
+    tail_days = new.join(in_order.select(*bk), bk, "left_semi").unionByName(
+        in_order.select(*bk, F.col("known_last_day").alias(day)))
+    tail = (
+        status_history(tail_days, bk, day, min_gap_days, with_last_day=True)
+        .join(in_order, bk)
+        .withColumn("valid_from", F.when(F.col("valid_from") == F.col("known_last_day"), F.col("current_start"))
+                    .otherwise(F.col("valid_from")))
+        .drop("current_start", "known_last_day")
+    )
+    # Everything else with new days: rebuilt from all of its stored days.
+    redone = status_history(
+        store.days(buckets).join(redo, bk, "left_semi"), bk, day, min_gap_days, with_last_day=True)
+    # Untouched entities keep their rows; in-order ones keep those before the current period.
+    kept = (
+        old.join(redo, bk, "left_anti")
+        .join(in_order.select(*bk, "current_start"), bk, "left")
+        .where(F.col("current_start").isNull() | (F.col("valid_from") < F.col("current_start")))
+        .drop("current_start")
+    )
+    dimension = kept.unionByName(redone).unionByName(tail).checkpoint()
+    overwrite_partitions(dimension, store.derived_path(DIMENSION), [BUCKET])
+    return True
+
+
+def _write_closed_counts(store: DayStore, buckets: Sequence[int] | None) -> None:
+    written = store.read_derived(DIMENSION, buckets)
     closed = (
         written.where(F.col("status") == F.lit(CLOSED))
         .groupBy(BUCKET)
@@ -47,8 +120,10 @@ def refresh_status(store: DayStore, buckets: Sequence[int] | None, min_gap_days:
     overwrite_partitions(counts, store.derived_path(CLOSED_COUNTS), [BUCKET])
 
 
-def refresh_spans(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30) -> None:
-    """Rebuild the trading spans of ``buckets`` (all when ``None``)."""
+def refresh_spans(
+    store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30, load_id: str | None = None
+) -> None:
+    """Rebuild the trading spans of ``buckets`` (all when ``None``) from their stored days."""
     if buckets is not None and not buckets:
         return
     spans = trading_spans(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
@@ -56,7 +131,7 @@ def refresh_spans(store: DayStore, buckets: Sequence[int] | None, min_gap_days:
 
 
 def current_dimension(store: DayStore) -> DataFrame:
-    return store.read_derived(DIMENSION).drop(BUCKET)
+    return store.read_derived(DIMENSION).drop(BUCKET, "last_day")
 
 
 def ever_closed_total(store: DayStore) -> DataFrame:

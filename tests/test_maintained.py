@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from idlespan.operators import count_entities_with_gap, status_history, trading_spans
 from idlespan.plans.maintenance import build_dimension, merge_load, shop_store
 from idlespan.sinks.day_store import DayStore
+from idlespan.streaming import maintained
 from idlespan.sources.activity import activity_log, trading_days
 from idlespan.sources.tables import SHOP_DAILY, SHOP_TRANSACTIONS
 from idlespan.streaming import (
@@ -168,11 +169,11 @@ def test_stream_survives_a_failed_batch(spark, tmp_path):
     refresh = status_refresh()
     failures = []
 
-    def refresh_failing_once(store_, buckets):
+    def refresh_failing_once(store_, buckets, load_id):
         if not failures:
             failures.append(buckets)
             raise RuntimeError("lost the job after the days were written")
-        refresh(store_, buckets)
+        refresh(store_, buckets, load_id)
 
     parts = land(spark, rows, SHOP_DAILY, "reported_at", landing, 3)
     next(parts)
@@ -199,3 +200,43 @@ def test_compacted_store_rebuilds_the_same_dimension(spark, tmp_path):
     assert as_set(current_dimension(compacted)) == as_set(current_dimension(store))
     loads = {p.name for p in (tmp_path / "compacted" / "days").glob("bucket=*/load_id=*")}
     assert loads == {"load_id=compacted"}
+
+
+def test_in_order_loads_update_without_rebuilding(spark, tmp_path, monkeypatch):
+    rows = daily_rows(17, n_shops=10)
+    on_time = [r for r in rows if r[1] is None or r[3] - LOADED <= dt.timedelta(days=r[1].toordinal() - BASE.toordinal() + 1)]
+    df = spark.createDataFrame(on_time, SHOP_DAILY)
+    split = LOADED + dt.timedelta(days=150)
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=4)
+    build_dimension(store, df.where(F.col("reported_at") < F.lit(split)), "first")
+    rebuilt = []
+    original = maintained._rebuild
+    monkeypatch.setattr(maintained, "_rebuild", lambda *a: (rebuilt.append(a), original(*a)))
+    merge_load(store, df.where(F.col("reported_at") >= F.lit(split)), "second")
+    assert not rebuilt
+    assert as_set(current_dimension(store)) == as_set(batch_history(df))
+
+
+def test_replay_after_a_crash_after_the_dimension_was_written(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame(daily_rows(19, n_shops=12), SHOP_DAILY)
+    split = LOADED + dt.timedelta(days=120)
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=4)
+    build_dimension(store, df.where(F.col("reported_at") < F.lit(split)), "first")
+    original = maintained.overwrite_partitions
+    crashed = []
+
+    def crash_on_counts(frame, path, partition_by, shuffle=True):
+        if path.endswith(maintained.CLOSED_COUNTS) and not crashed:
+            crashed.append(path)
+            raise RuntimeError("lost the driver after the dimension was written")
+        original(frame, path, partition_by, shuffle)
+
+    monkeypatch.setattr(maintained, "overwrite_partitions", crash_on_counts)
+    later = df.where(F.col("reported_at") >= F.lit(split))
+    with pytest.raises(RuntimeError):
+        merge_load(store, later, "second")
+    merge_load(store, later, "second")
+    assert crashed
+    assert as_set(current_dimension(store)) == as_set(batch_history(df))
+    days = trading_days(activity_log(df, "shop_id", "trans_date"), "shop_id")
+    assert ever_closed_total(store).collect()[0][0] == count_entities_with_gap(days, "shop_id").collect()[0][0]
