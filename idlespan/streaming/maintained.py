@@ -9,9 +9,10 @@ entity's current (last) period. The maintained dimension keeps that last day on
 current period's row, so for such entities the new rows come from the load's days and the
 current row alone. Entities seen for the first time, and entities that received a day on
 or before their last known day (a late or re-reported row), are recomputed from all of
-their stored days. The new rows are checkpointed before they replace the partitions they
-were read from; if a failure leaves some buckets already updated, replaying the load finds
-its days no longer after the last known day there and recomputes those entities.
+their stored days. The new rows are written to a staging table before they replace the
+partitions they were read from; if a failure leaves some buckets already updated,
+replaying the load finds its days no longer after the last known day there and
+recomputes those entities.
 """
 
 from __future__ import annotations
@@ -101,8 +102,11 @@ def _extend(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days:
         .where(F.col("current_start").isNull() | (F.col("valid_from") < F.col("current_start")))
         .drop("current_start")
     )
-    dimension = kept.unionByName(redone).unionByName(tail).checkpoint()
-    overwrite_partitions(dimension, store.derived_path(DIMENSION), [BUCKET])
+    # The new rows are written once to the store's staging table, which cuts their lineage
+    # from the partitions they replace; the next load, or a replay, overwrites it.
+    staging = store.derived_path(f"staging_{DIMENSION}")
+    kept.unionByName(redone).unionByName(tail).write.mode("overwrite").parquet(staging)
+    overwrite_partitions(store.spark.read.parquet(staging), store.derived_path(DIMENSION), [BUCKET])
     return True
 
 
