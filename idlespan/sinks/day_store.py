@@ -110,7 +110,10 @@ class DayStore:
             .withColumn(BUCKET, entity_bucket(self.keys, self.n_buckets))
             .withColumn(LOAD_ID, F.lit(load_id))
         )
-        overwrite_partitions(staged, self.days_path, [BUCKET, LOAD_ID])
+        # Sorted by key inside each file, so Parquet statistics let a scan for a few
+        # entities skip the row groups of the others.
+        sorted_days = staged.repartition(BUCKET, LOAD_ID).sortWithinPartitions(BUCKET, LOAD_ID, *self.keys, self.day_col)
+        overwrite_partitions(sorted_days, self.days_path, [BUCKET, LOAD_ID], shuffle=False)
         # The bucket list (at most n_buckets values) comes from the folders just written,
         # so the load is not computed a second time; only this load's folders are listed.
         try:

@@ -1,6 +1,9 @@
 """Tables kept current from a ``DayStore``: the open/closed dimension, the per-bucket count
 of entities ever closed, and trading spans.
 
+Trading spans are extended the same way as the dimension below: an entity's last span
+ends on its last known day.
+
 A refresh replaces the partitions of the buckets a load touched, so the result after any
 sequence of loads equals a batch build over all rows, late rows included.
 
@@ -67,6 +70,34 @@ def _read_or_none(store: DayStore, name: str, buckets: Sequence[int]) -> DataFra
         return None
 
 
+# Above this many entities to recompute, their keys are not listed in the scan filter.
+PUSHED_KEYS_LIMIT = 10_000
+
+
+def _plan_split(store: DayStore, known: DataFrame, after_last) -> tuple[bool, DataFrame | None]:
+    """Decide how to bring the touched entities up to date.
+
+    Returns ``(extend, redo_days)``. ``extend`` is False when more than half of the
+    touched entities need a recompute, where rebuilding their buckets is cheaper.
+    ``redo_days`` are the stored days of the entities to recompute, or None when there
+    are none, so the day store is not read at all.
+    """
+    bk = store.bucket_keys
+    n_touched, n_redo = known.agg(
+        F.count(F.lit(1)), F.count_if(~after_last)).first()
+    if n_redo * 2 > n_touched:
+        return False, None
+    if n_redo == 0:
+        return True, None
+    redo = known.where(~after_last).select(*bk)
+    stored = store.days(sorted({r[0] for r in redo.select(BUCKET).distinct().collect()}))
+    if len(store.keys) == 1 and n_redo <= PUSHED_KEYS_LIMIT:
+        key = store.keys[0]
+        wanted = [r[0] for r in redo.select(key).collect()]
+        stored = stored.where(F.col(key).isin(wanted))
+    return True, stored.join(redo, bk, "left_semi")
+
+
 def _extend(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days: int) -> bool:
     """Update the touched buckets from the load's days; False when there is no dimension yet."""
     old = _read_or_none(store, DIMENSION, buckets)
@@ -78,7 +109,10 @@ def _extend(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days:
         *bk, F.col("valid_from").alias("current_start"), F.col("last_day").alias("known_last_day"))
     firsts = new.groupBy(*bk).agg(F.min(day).alias("_first_new"))
     known = firsts.join(current, bk, "left")
-    after_last = F.col("known_last_day").isNotNull() & (F.col("_first_new") > F.col("known_last_day"))
+    after_last = F.coalesce(F.col("_first_new") > F.col("known_last_day"), F.lit(False))
+    extend, redo_days = _plan_split(store, known, after_last)
+    if not extend:
+        return False
     in_order = known.where(after_last).select(*bk, "current_start", "known_last_day")
     redo = known.where(~after_last).select(*bk)
 
@@ -93,8 +127,9 @@ def _extend(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days:
         .drop("current_start", "known_last_day")
     )
     # Everything else with new days: rebuilt from all of its stored days.
-    redone = status_history(
-        store.days(buckets).join(redo, bk, "left_semi"), bk, day, min_gap_days, with_last_day=True)
+    parts = [tail]
+    if redo_days is not None:
+        parts.append(status_history(redo_days, bk, day, min_gap_days, with_last_day=True))
     # Untouched entities keep their rows; in-order ones keep those before the current period.
     kept = (
         old.join(redo, bk, "left_anti")
@@ -105,7 +140,10 @@ def _extend(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days:
     # The new rows are written once to the store's staging table, which cuts their lineage
     # from the partitions they replace; the next load, or a replay, overwrites it.
     staging = store.derived_path(f"staging_{DIMENSION}")
-    kept.unionByName(redone).unionByName(tail).write.mode("overwrite").parquet(staging)
+    fresh = kept
+    for part in parts:
+        fresh = fresh.unionByName(part)
+    fresh.write.mode("overwrite").parquet(staging)
     overwrite_partitions(store.spark.read.parquet(staging), store.derived_path(DIMENSION), [BUCKET])
     return True
 
@@ -127,11 +165,66 @@ def _write_closed_counts(store: DayStore, buckets: Sequence[int] | None) -> None
 def refresh_spans(
     store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30, load_id: str | None = None
 ) -> None:
-    """Rebuild the trading spans of ``buckets`` (all when ``None``) from their stored days."""
+    """Bring the trading spans of ``buckets`` up to date (all buckets when ``None``).
+
+    An entity's last span ends on its last known day, so with the ``load_id`` of the load,
+    entities whose new days all follow that day are extended from their last span; the
+    rest of the touched entities are rebuilt from their stored days.
+    """
     if buckets is not None and not buckets:
         return
-    spans = trading_spans(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
-    store.write_derived(SPANS, spans)
+    if load_id is None or buckets is None or not _extend_spans(store, buckets, load_id, min_gap_days):
+        spans = trading_spans(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
+        store.write_derived(SPANS, spans)
+
+
+def _extend_spans(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days: int) -> bool:
+    old = _read_or_none(store, SPANS, buckets)
+    if old is None:
+        return False
+    bk, day = store.bucket_keys, store.day_col
+    new = store.load_days(load_id)
+    latest = F.max(F.struct("span_start", "span_end", "n_days")).alias("_last")
+    last_span = old.groupBy(*bk).agg(latest).select(
+        *bk, F.col("_last.span_start").alias("last_start"), F.col("_last.span_end").alias("last_end"),
+        F.col("_last.n_days").alias("last_n_days"))
+    firsts = new.groupBy(*bk).agg(F.min(day).alias("_first_new"))
+    known = firsts.join(last_span, bk, "left")
+    after_last = F.coalesce(F.col("_first_new") > F.col("last_end"), F.lit(False))
+    extend, redo_days = _plan_split(store, known, after_last)
+    if not extend:
+        return False
+    in_order = known.where(after_last).select(*bk, "last_start", "last_end", "last_n_days")
+    redo = known.where(~after_last).select(*bk)
+
+    # In-order entities: spans of the new days, starting from the last known day, whose
+    # first piece continues the last span (that day is counted once).
+    tail_days = new.join(in_order.select(*bk), bk, "left_semi").unionByName(
+        in_order.select(*bk, F.col("last_end").alias(day)))
+    continues = F.col("span_start") == F.col("last_end")
+    tail = (
+        trading_spans(tail_days, bk, day, min_gap_days)
+        .join(in_order, bk)
+        .withColumn("n_days", F.when(continues, F.col("n_days") + F.col("last_n_days") - 1).otherwise(F.col("n_days")))
+        .withColumn("span_start", F.when(continues, F.col("last_start")).otherwise(F.col("span_start")))
+        .drop("last_start", "last_end", "last_n_days")
+    )
+    parts = [tail]
+    if redo_days is not None:
+        parts.append(trading_spans(redo_days, bk, day, min_gap_days))
+    kept = (
+        old.join(redo, bk, "left_anti")
+        .join(in_order.select(*bk, "last_start"), bk, "left")
+        .where(F.col("last_start").isNull() | (F.col("span_start") < F.col("last_start")))
+        .drop("last_start")
+    )
+    staging = store.derived_path(f"staging_{SPANS}")
+    fresh = kept
+    for part in parts:
+        fresh = fresh.unionByName(part)
+    fresh.write.mode("overwrite").parquet(staging)
+    overwrite_partitions(store.spark.read.parquet(staging), store.derived_path(SPANS), [BUCKET])
+    return True
 
 
 def current_dimension(store: DayStore) -> DataFrame:

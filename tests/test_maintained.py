@@ -240,3 +240,23 @@ def test_replay_after_a_crash_after_the_dimension_was_written(spark, tmp_path, m
     assert as_set(current_dimension(store)) == as_set(batch_history(df))
     days = trading_days(activity_log(df, "shop_id", "trans_date"), "shop_id")
     assert ever_closed_total(store).collect()[0][0] == count_entities_with_gap(days, "shop_id").collect()[0][0]
+
+
+def test_few_late_entities_are_recomputed_without_a_rebuild(spark, tmp_path, monkeypatch):
+    first = [(shop, BASE + dt.timedelta(days=d), 1, LOADED) for shop in range(12) for d in range(0, 100, 3)]
+    # Shop 1 and 2 get a late day that fills a gap; shop 3 gets a day it already had.
+    gaps = [(shop, BASE + dt.timedelta(days=d), 1, LOADED) for shop in (1, 2) for d in (140, 200)]
+    later = [(shop, BASE + dt.timedelta(days=d), 1, LOADED + dt.timedelta(days=300))
+             for shop in range(12) for d in range(230, 260, 2)]
+    late = [(1, BASE + dt.timedelta(days=170), 1, LOADED + dt.timedelta(days=300)),
+            (2, BASE + dt.timedelta(days=115), 1, LOADED + dt.timedelta(days=300)),
+            (3, BASE + dt.timedelta(days=3), 1, LOADED + dt.timedelta(days=300))]
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=2)
+    build_dimension(store, spark.createDataFrame(first + gaps, SHOP_DAILY), "first")
+    rebuilt = []
+    original = maintained._rebuild
+    monkeypatch.setattr(maintained, "_rebuild", lambda *a: (rebuilt.append(a), original(*a)))
+    merge_load(store, spark.createDataFrame(later + late, SHOP_DAILY), "second")
+    assert not rebuilt
+    everything = spark.createDataFrame(first + gaps + later + late, SHOP_DAILY)
+    assert as_set(current_dimension(store)) == as_set(batch_history(everything))
