@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from idlespan.__main__ import jobs
+from idlespan.__main__ import jobs, main
 from idlespan.plans import entities, feed, maintenance, shop_daily, shops, sql_statement_names, transactions
 
 
@@ -21,3 +21,10 @@ def test_jobs_take_a_session_and_a_folder():
     for name, job in jobs().items():
         params = list(inspect.signature(job).parameters)
         assert params[:2] == ["spark", "tables_dir"], name
+
+
+def test_command_line_runner_writes_a_job(spark, sf001, tmp_path):
+    target = str(tmp_path / "ever_closed")
+    assert main(["shops_ever_closed", "--tables", sf001, "--output", target]) == 0
+    expected = shop_daily.shops_ever_closed(spark, sf001).collect()
+    assert spark.read.parquet(target).collect() == expected
