@@ -200,3 +200,19 @@ def test_history_matches_model_on_generated_logs(spark, offsets, t):
     days = trading_days(spark.createDataFrame(rows, "entity_id bigint, activity_date date"), "entity_id")
     expected = {(e, *p) for e, ds in by_entity(rows).items() for p in model_history(ds, t)}
     assert {tuple(r) for r in status_history(days, "entity_id", min_gap_days=t).collect()} == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(offsets=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60)), min_size=1, max_size=30))
+def test_gaps_match_model_on_generated_logs(spark, offsets):
+    rows = [(e, BASE + dt.timedelta(days=o)) for e, o in offsets]
+    df = spark.createDataFrame(rows, "entity_id bigint, activity_date date").repartition(4)
+    expected = Counter()
+    for e, ds in by_entity(rows).items():
+        ds = sorted(ds)
+        for i, day in enumerate(ds):
+            prev = ds[i - 1] if i else None
+            expected[(e, day, prev, (day - prev).days if prev else None)] += 1
+    got = Counter(map(tuple, activity_gaps(df, "entity_id").select(
+        "entity_id", "activity_date", "prev_date", "gap_days").collect()))
+    assert got == expected

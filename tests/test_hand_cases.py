@@ -15,8 +15,11 @@ from idlespan.operators import (
     count_entities_with_gap,
     count_ever_in_status,
     count_in_status_at,
+    day_span,
     estimate_entities_with_gap,
     observed_status_spans,
+    quarter_calendar,
+    quarter_starts,
     status_history,
 )
 from idlespan.sources.activity import activity_log, trading_days
@@ -153,8 +156,6 @@ def test_keys_of_several_columns(spark, log):
 
 
 def test_quarter_calendar(spark):
-    from idlespan.operators import quarter_calendar
-
     rows = [tuple(r) for r in quarter_calendar(spark, dt.date(2021, 2, 14), dt.date(2022, 10, 1)).collect()]
     assert rows[0] == ("Q1 2021", dt.date(2021, 1, 1))
     assert rows[-1] == ("Q4 2022", dt.date(2022, 10, 1))
@@ -167,3 +168,20 @@ def test_text_dates_that_are_not_dates_are_dropped(spark):
     df = spark.createDataFrame(rows, "entity_id bigint, day string")
     days = trading_days(activity_log(df, "entity_id", "day"), "entity_id")
     assert sorted(r[1] for r in days.collect()) == [d("01-01"), d("03-01")]
+
+
+def test_quarter_starts_of_nothing(spark):
+    empty = spark.createDataFrame([(None,)], "day date")
+    assert quarter_starts(empty, "day").count() == 0
+    one = spark.createDataFrame([(d("02-29"),), (None,)], "day date")
+    assert [tuple(r) for r in quarter_starts(one, "day").collect()] == [("Q1 2024", d("01-01"))]
+
+
+def test_day_counts_cover_every_day_of_the_span(spark, log):
+    days = days_of(log)
+    calendar = day_span(days, "activity_date")
+    counts = {r[0]: r[1] for r in count_in_status_at(
+        status_history(days, "entity_id"), calendar, "day", keep_zero=True).collect()}
+    assert len(counts) == (d("06-01") - d("01-01")).days + 1
+    # On 02-15 entities 1, 2, 3 and 7 are open; 4 and 5 are closed and 6 has not started.
+    assert counts[d("02-15")] == 4
