@@ -7,8 +7,10 @@ span, however many raw rows arrive.
 
 Layout under ``root``::
 
-    days/bucket=<b>/load_id=<id>/     distinct pairs delivered by one load
-    <derived>/bucket=<b>/             a table computed from all days of bucket b
+    settings/                         the bucket count, fixed when the store is created
+    days/bucket=<b>/load_id=<id>/     distinct pairs delivered by one load, sorted by key
+    <derived>/bucket=<b>/             a table computed from the days of bucket b
+    staging_<derived>/                new rows of the last update, before they replace partitions
 
 An entity's bucket is a hash of its key modulo ``n_buckets``. A load writes only its own
 ``(bucket, load_id)`` partitions, with dynamic partition overwrite, so replaying a load
