@@ -21,6 +21,7 @@ from idlespan.operators.gaps import (
 from idlespan.operators.history import observed_status_spans, status_changes, status_history, trading_spans
 from idlespan.operators.runs import collapse_runs, status_runs
 from idlespan.operators.temporal import (
+    activity_bounds,
     count_in_status_at,
     day_span,
     quarter_calendar,
@@ -29,6 +30,7 @@ from idlespan.operators.temporal import (
 )
 
 __all__ = [
+    "activity_bounds",
     "activity_gaps",
     "closures_per_entity",
     "collapse_runs",

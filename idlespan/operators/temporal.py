@@ -56,6 +56,13 @@ def day_span(df: DataFrame, date_col: str, day_name: str = "day") -> DataFrame:
     return bounds.select(F.explode(F.sequence("_first", "_last")).alias(day_name))
 
 
+def activity_bounds(history: DataFrame) -> DataFrame:
+    """The first and last activity day of a history built ``with_last_day``, as two rows of
+    ``day``; the input of ``quarter_starts`` or ``day_span`` without rescanning the log."""
+    bounds = history.agg(F.min("valid_from").alias("_first"), F.max("last_day").alias("_last"))
+    return bounds.select(F.explode(F.array("_first", "_last")).alias("day"))
+
+
 def _contains(date: Column) -> Column:
     return (F.col("valid_from") <= date) & (date <= F.col("valid_to"))
 

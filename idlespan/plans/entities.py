@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlespan.functions.dates import OPEN
 from idlespan.operators import (
+    activity_bounds,
     count_entities_with_gap,
     count_in_status_at,
     observed_status_spans,
     quarter_starts,
     status_history,
 )
+from idlespan.plans.shop_daily import written_history
 from idlespan.sources.activity import activity_log, trading_days
 from idlespan.sources.tables import read_table
 
@@ -54,9 +56,8 @@ def suppliers_ever_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suppliers_open_at_quarter_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suppliers open on the first day of every quarter the shipment log spans."""
-    days = supplier_days(spark, tables_dir)
-    history = status_history(days, ENTITY, DAY, 30)
-    calendar = quarter_starts(days, DAY).select("q_start")
+    history = written_history(spark, supplier_days(spark, tables_dir), ENTITY, 30)
+    calendar = quarter_starts(activity_bounds(history), "day").select("q_start")
     return count_in_status_at(history, calendar, "q_start", statuses=(OPEN,))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from idlespan.functions.dates import CLOSED, OPEN, STATUSES
 from idlespan.operators import (
+    activity_bounds,
     activity_gaps as gaps_op,
     closures_per_entity,
     collapse_runs as collapse_op,
@@ -244,11 +245,21 @@ def shops_in_status_at_quarter_start(spark: SparkSession, tables_dir: str) -> Da
     return counts.select("q_start", "status", "n_entities")
 
 
+def written_history(spark: SparkSession, days: DataFrame, keys, min_gap_days: int = THRESHOLD) -> DataFrame:
+    """The history with each entity's last day, written once under the shared folder.
+
+    Jobs that need both the history and the span of the log read this small table twice
+    instead of scanning the log twice.
+    """
+    target = new_job_dir(spark, "history")
+    status_history(days, keys, DAY, min_gap_days, with_last_day=True).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def open_shops_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shops open on every calendar day from the first to the last trading day."""
-    days = shop_days(spark, tables_dir)
-    calendar = day_span(days, DAY)
-    history = status_history(days, KEY, DAY, THRESHOLD)
+    history = written_history(spark, shop_days(spark, tables_dir), KEY)
+    calendar = day_span(activity_bounds(history), "day")
     return count_in_status_at(history, calendar, "day", statuses=(OPEN,)).select("day", "n_entities")
 
 
