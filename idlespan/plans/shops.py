@@ -27,21 +27,19 @@ def declared_closure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     declared = read_table(spark, tables_dir, "shops", KEY, "declared_closed_on").where(
         F.col("declared_closed_on").isNotNull())
-    days = shop_days(spark, tables_dir)
-    history = status_history(days, KEY, DAY, THRESHOLD)
-    last_day = days.groupBy(KEY).agg(F.max(DAY).alias("last_trading_day"))
+    # The history carries each shop's last day on its current row, so one pass over the
+    # log serves both the status on the declared day and the last trading day.
+    history = status_history(shop_days(spark, tables_dir), KEY, DAY, THRESHOLD, with_last_day=True)
     d = F.col("declared_closed_on")
-    on_day = declared.alias("s").join(
-        history.alias("h"),
-        (F.col("s.shop_id") == F.col("h.shop_id")) & (F.col("h.valid_from") <= d) & (d <= F.col("h.valid_to")),
-        "left",
-    ).select(F.col("s.shop_id").alias(KEY), d, F.col("h.status").alias("status_on_declared_day"))
-    return on_day.join(last_day, KEY, "left").select(
-        KEY,
-        "declared_closed_on",
-        "status_on_declared_day",
-        "last_trading_day",
-        F.coalesce(F.col("last_trading_day") > d, F.lit(False)).alias("trades_after_declared"),
+    holds_day = (F.col("valid_from") <= d) & (d <= F.col("valid_to"))
+    return (
+        declared.join(history, KEY, "left")
+        .groupBy(KEY, "declared_closed_on")
+        .agg(
+            F.max(F.when(holds_day, F.col("status"))).alias("status_on_declared_day"),
+            F.max("last_day").alias("last_trading_day"),
+        )
+        .withColumn("trades_after_declared", F.coalesce(F.col("last_trading_day") > d, F.lit(False)))
     )
 
 
