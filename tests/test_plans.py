@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from idlespan.operators import count_in_status_at, status_as_of, status_history
-from idlespan.plans import shop_daily, transactions
+from idlespan.plans import shop_daily, shops, transactions
 from idlespan.plans.maintenance import daily_rows, load_days, shop_store
 
 
@@ -66,3 +66,9 @@ def test_store_refresh_shuffles_once(spark, sf001, tmp_path):
     history = status_history(store.days([0, 1]), store.bucket_keys, store.day_col)
     plan = plan_of(history)
     assert plan.count("Exchange ") == 1 and "hashpartitioning(bucket" in plan
+
+
+def test_each_input_table_is_scanned_once(spark, sf001):
+    for job in (shop_daily.open_shops_daily, shop_daily.shops_open_at_quarter_start, shops.declared_closure_check):
+        plan = plan_of(job(spark, sf001))
+        assert plan.count("shop_daily.parquet") <= 1, job.__name__
