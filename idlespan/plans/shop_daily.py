@@ -12,6 +12,7 @@ as trading; repeated rows and re-reported days count once wherever days are comp
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,7 +246,9 @@ def shops_in_status_at_quarter_start(spark: SparkSession, tables_dir: str) -> Da
     return counts.select("q_start", "status", "n_entities")
 
 
-def written_history(spark: SparkSession, days: DataFrame, keys, min_gap_days: int = THRESHOLD) -> DataFrame:
+def written_history(
+    spark: SparkSession, days: DataFrame, keys: str | Sequence[str], min_gap_days: int = THRESHOLD
+) -> DataFrame:
     """The history with each entity's last day, written once under the shared folder.
 
     Jobs that need both the history and the span of the log read this small table twice
