@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlespan.functions.dates import OPEN
-from idlespan.operators import status_as_of
+from idlespan.operators import inactive_periods, status_as_of
 from idlespan.plans.shop_daily import DAY, KEY, THRESHOLD, report_quarters, shop_days
 from idlespan.operators.history import status_history
 from idlespan.sources.tables import read_table
@@ -55,8 +55,33 @@ def open_shops_by_format_at_quarter_start(spark: SparkSession, tables_dir: str)
     return pairs.groupBy("q_start", "shop_format").agg(F.count(F.lit(1)).alias("n_entities"))
 
 
+# Bands of idle days for closure lengths, by their lowest number of idle days.
+IDLE_BANDS = ((90, "90+"), (60, "60-89"), (29, "29-59"))
+
+
+def closure_lengths_by_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closures per shop format and length band: ``shop_format, idle_band, n_closures, n_shops``.
+
+    A closure's length is its number of idle days (at least 29 with the default threshold);
+    the bands are 29-59, 60-89 and 90 or more. Shops missing from the master count under a
+    NULL format.
+    """
+    formats = read_table(spark, tables_dir, "shops", KEY, "shop_format")
+    closures = inactive_periods(shop_days(spark, tables_dir), KEY, DAY, THRESHOLD)
+    idle = F.datediff("inactive_to", "inactive_from") + 1
+    band = F.when(idle >= IDLE_BANDS[0][0], IDLE_BANDS[0][1])
+    for low, label in IDLE_BANDS[1:]:
+        band = band.when(idle >= low, label)
+    return (
+        closures.join(formats, KEY, "left")
+        .groupBy("shop_format", band.alias("idle_band"))
+        .agg(F.count(F.lit(1)).alias("n_closures"), F.count_distinct(KEY).alias("n_shops"))
+    )
+
+
 # The jobs of this module, each (spark, tables_dir) -> DataFrame.
 JOBS = (
     "declared_closure_check",
     "open_shops_by_format_at_quarter_start",
+    "closure_lengths_by_format",
 )

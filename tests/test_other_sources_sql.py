@@ -34,7 +34,7 @@ def test_matches_sql_on_odd_rows(spark, odd, module, name):
     assert_same_rows(getattr(module, name)(spark, odd), odd, sql_statement(name))
 
 
-SHOP_JOBS = ["declared_closure_check", "open_shops_by_format_at_quarter_start"]
+SHOP_JOBS = ["declared_closure_check", "open_shops_by_format_at_quarter_start", "closure_lengths_by_format"]
 
 
 @pytest.mark.parametrize("name", SHOP_JOBS)
