@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from idlespan.functions.dates import CLOSED, OPEN, days_between
 
 
+# Largest number of copies one generated array holds when repeated rows are expanded.
+EXPANSION_CHUNK = 4096
+
+
 def keys_of(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
@@ -71,17 +75,22 @@ def activity_gaps(log: DataFrame, keys: str | Sequence[str], day_col: str = "act
     counted = counted.withColumn("_row_before", row_before)
     day = F.col(day_col)
     starts_day = F.col("_row_before").isNull() | (F.col("_row_before") != day)
-    repeat = F.struct(day.alias("prev_date"))
-    look_back = F.struct(F.col("_row_before").alias("prev_date"))
-    entries = F.when(
-        starts_day, F.concat(F.array(look_back), F.array_repeat(repeat, (F.col("_n") - 1).cast("int")))
-    ).otherwise(F.array_repeat(repeat, F.col("_n").cast("int")))
     # A fixed partition count: adaptive execution would otherwise merge these small rows
     # into few tasks by their shuffle size, not by the many rows each one expands into.
     spread = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each counted row expands in two steps, chunks and then positions within a chunk, so
+    # no array holds more than EXPANSION_CHUNK elements however often a day repeats.
+    n_chunks = ((F.col("_n") - 1) / EXPANSION_CHUNK).cast("int") + 1
+    chunk_size = F.least(F.lit(EXPANSION_CHUNK), F.col("_n") - F.col("_chunk") * EXPANSION_CHUNK).cast("int")
+    # Only the very first copy of a day looks back to the previous day; the others repeat it.
+    first_copy = F.col("_starts_day") & (F.col("_chunk") == 0) & (F.col("_copy") == 1)
     return (
         counted.repartition(spread, *ks, day_col, "_split")
-        .select(*ks, day_col, F.inline(entries))
+        .select(*ks, day_col, "_row_before", "_n", starts_day.alias("_starts_day"),
+                F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
+        .select(*ks, day_col, "_row_before", "_starts_day", "_chunk",
+                F.explode(F.sequence(F.lit(1), chunk_size)).alias("_copy"))
+        .select(*ks, day_col, F.when(first_copy, F.col("_row_before")).otherwise(day).alias("prev_date"))
         .withColumn("gap_days", days_between(day_col, "prev_date"))
     )
 

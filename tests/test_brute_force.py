@@ -23,6 +23,7 @@ from idlespan.operators import (
     status_timeline,
     trading_spans,
 )
+from idlespan.operators.gaps import EXPANSION_CHUNK
 from idlespan.sources.activity import trading_days
 
 BASE = dt.date(2023, 12, 1)
@@ -216,3 +217,18 @@ def test_gaps_match_model_on_generated_logs(spark, offsets):
     got = Counter(map(tuple, activity_gaps(df, "entity_id").select(
         "entity_id", "activity_date", "prev_date", "gap_days").collect()))
     assert got == expected
+
+
+def test_day_repeated_beyond_one_chunk(spark):
+    """More copies of one day in one split than a single expansion array may hold."""
+    n = 2 * EXPANSION_CHUNK + 5
+    rows = spark.range(0, n, numPartitions=1).select(
+        F.lit(7).cast("bigint").alias("entity_id"), F.lit(dt.date(2024, 2, 1)).alias("activity_date"))
+    earlier = spark.createDataFrame([(7, dt.date(2024, 1, 1))], "entity_id bigint, activity_date date")
+    gaps = Counter(map(tuple, activity_gaps(rows.unionByName(earlier), "entity_id").select(
+        "entity_id", "activity_date", "prev_date", "gap_days").collect()))
+    assert gaps == Counter({
+        (7, dt.date(2024, 1, 1), None, None): 1,
+        (7, dt.date(2024, 2, 1), dt.date(2024, 1, 1), 31): 1,
+        (7, dt.date(2024, 2, 1), dt.date(2024, 2, 1), 0): n - 1,
+    })
