@@ -9,7 +9,7 @@ keeps each line's cells as text (``feed_lines``). Either way every cell is text,
   followed by a space and a clock time that is dropped;
 * ``header``: a header line repeated inside the data (shop id cell ``SHOP_ID`` in any case);
 * ``bad_shop_id``: the shop id cell is missing or not ASCII digits (full-width digits and
-  a letter O for a zero are rejected);
+  a letter O for a zero are rejected), or its value does not fit a ``bigint``;
 * ``bad_date``: anything else.
 
 The transaction count is never checked: ``1,234`` or ``n/a`` gives a NULL count on a
