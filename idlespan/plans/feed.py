@@ -15,7 +15,7 @@ from idlespan.plans.shop_daily import DAY, HISTORY_ORDER, KEY, THRESHOLD, report
 from idlespan.session import new_job_dir
 from idlespan.sinks.files import history_schema, read_csv, write_csv, write_table
 from idlespan.sources.activity import trading_days
-from idlespan.sources.feed import feed_lines, rejected_lines, typed_lines
+from idlespan.sources.feed import classify_lines, feed_lines, typed_lines
 from idlespan.sources.tables import read_table
 
 
@@ -40,15 +40,28 @@ def shop_daily_typed(spark: SparkSession, tables_dir: str, target: str | None =
 def shop_daily_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Every franchise line that cannot feed the log, with its reason.
 
-    Writes ``<target>/typed`` (the usable lines) and ``<target>/rejected`` beside it, and
-    returns the rejected lines. Both apply the same classification to each line, so a
-    line is in exactly one of them; each write is one narrow pass over the lines.
+    Each line is classified once and written in one pass to ``<target>/lines``,
+    partitioned by ``outcome``: the typed log under ``outcome=typed`` and the rejected
+    lines with their reasons beside it under ``outcome=rejected``. Returns the rejected
+    lines: ``source_file, line_no, reason``.
     """
     target = target or new_job_dir(spark, "shop_daily_quarantine")
-    lines = feed_as_csv_lines(spark, tables_dir)
-    write_table(typed_lines(lines), f"{target}/typed")
-    write_table(rejected_lines(lines), f"{target}/rejected")
-    return spark.read.parquet(f"{target}/rejected")
+    classified = classify_lines(feed_as_csv_lines(spark, tables_dir)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("rejected")))
+    write_table(classified, f"{target}/lines", partition_by=["outcome"])
+    return quarantined_lines(spark, target)
+
+
+def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The rejected lines written by ``shop_daily_quarantine`` at ``target``."""
+    lines = spark.read.parquet(f"{target}/lines")
+    return lines.where(F.col("outcome") == "rejected").select("source_file", "line_no", "reason")
+
+
+def typed_beside_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The typed log written by ``shop_daily_quarantine`` at ``target``."""
+    lines = spark.read.parquet(f"{target}/lines")
+    return lines.where(F.col("outcome") == "typed").select("source_file", "line_no", KEY, "trans_date", "n_trans")
 
 
 def feed_history(spark: SparkSession, tables_dir: str) -> DataFrame:

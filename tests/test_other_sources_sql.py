@@ -68,7 +68,7 @@ WHERE h.status = 'open' GROUP BY q.q_start""")
 def test_quarantine_writes_typed_lines_beside_rejected(spark, sf001, tmp_path):
     target = str(tmp_path / "quarantine")
     feed.shop_daily_quarantine(spark, sf001, target=target)
-    assert_same_rows(spark.read.parquet(f"{target}/typed"), sf001, sql_statement("shop_daily_typed"))
+    assert_same_rows(feed.typed_beside_quarantine(spark, target), sf001, sql_statement("shop_daily_typed"))
 
 
 def test_dimension_rerun_leaves_the_same_table(spark, sf001, tmp_path):
