@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idlespan.llm import line_quality, mixing, token_files, toxicity, winnowing
+from idlespan.llm import (
+    decontamination, jaccard_join, line_quality, mixing, repeated_passages, token_files, toxicity, winnowing)
 from idlespan.sources.tables import read_table
 
 
@@ -35,3 +36,18 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document."""
     return line_quality.quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document once passages that occur earlier are removed."""
+    return repeated_passages.without_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
