@@ -161,9 +161,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Keeps ``key`` for the latter only; the others it returns are known to repeat.
     """
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    held = list(batches)
+    if not sum(b.num_rows for b in held):
         return
+    table = pa.Table.from_batches(held)
     known = pa.compute.is_null(table["content"])
     repeats, table = table.filter(known), table.filter(pa.compute.invert(known))
     if repeats.num_rows:

@@ -89,7 +89,7 @@ def common_prefixes(text: np.ndarray, keys: np.ndarray, suffixes: np.ndarray, li
     end = len(text)
     while len(left):
         ahead = out[left]
-        inside = (ahead + PACKED <= limit) & (b + ahead < end) & (a + ahead < end)
+        inside = (ahead + PACKED <= limit) & (np.maximum(a, b) + ahead + PACKED <= end)
         same = inside & (keys[np.minimum(a + ahead, end - 1)] == keys[np.minimum(b + ahead, end - 1)])
         out[left[same]] += PACKED
         # The others differ within the next few symbols or reach the limit there.
