@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 
 from idlespan.functions.dates import END_DATE, OPEN, quarter_label, quarter_start
 
-# Calendars up to this many rows are broadcast to the period lookup; larger ones are
-# joined on month buckets, where Spark picks the join strategy from its own size estimates.
-BROADCAST_DATES_LIMIT = 1000
-
 
 def quarter_starts(df: DataFrame, date_col: str) -> DataFrame:
     """``quarter, q_start``: the first day of every calendar quarter from the one holding the
@@ -67,40 +63,28 @@ def _contains(date: Column) -> Column:
     return (F.col("valid_from") <= date) & (date <= F.col("valid_to"))
 
 
-def status_as_of(
-    history: DataFrame,
-    dates: DataFrame,
-    date_col: str,
-    broadcast_limit: int = BROADCAST_DATES_LIMIT,
-) -> DataFrame:
+def status_as_of(history: DataFrame, dates: DataFrame, date_col: str) -> DataFrame:
     """Pair every row of ``dates`` with each period that contains its date.
 
     The periods of one entity never overlap, so each entity contributes at most one row
     per date. Returns the columns of ``dates`` followed by those of ``history``.
 
-    A calendar of at most ``broadcast_limit`` rows (counted before planning) is broadcast
-    and the periods are streamed past it. A larger one is joined on the month of the date:
-    each period is expanded to the months it shares with the calendar's span, which costs
-    at most one row per entity and month plus one per period.
+    Both sides are joined on the month of the date, and Spark picks the join from its own size
+    estimates. Each period is expanded to the months it shares with the calendar's span: at
+    most one row per entity and month plus one per period.
     """
-    d = F.col(date_col)
-    n_dates = dates.limit(broadcast_limit + 1).count()
-    if n_dates <= broadcast_limit:
-        pairs = dates.hint("broadcast").join(history, _contains(d), "inner")
-        return pairs.select(*dates.columns, *history.columns)
-    first = dates.select(F.min(date_col)).scalar()
-    last = dates.select(F.max(date_col)).scalar()
+    span = dates.agg(F.min(date_col).alias("_first"), F.max(date_col).alias("_last"))  # one row
     months = F.sequence(
-        F.trunc(F.greatest("valid_from", first), "month"),
-        F.trunc(F.least("valid_to", last), "month"),
+        F.trunc(F.greatest("valid_from", "_first"), "month"),
+        F.trunc(F.least("valid_to", "_last"), "month"),
         F.expr("INTERVAL 1 MONTH"),
     )
     bucketed = (
-        history.where((F.col("valid_from") <= last) & (F.col("valid_to") >= first))
+        history.join(F.broadcast(span), (F.col("valid_from") <= F.col("_last")) & (F.col("valid_to") >= F.col("_first")))
         .withColumn("_month", F.explode(months))
     )
     calendar = dates.withColumn("_month", F.trunc(date_col, "month"))
-    pairs = calendar.join(bucketed, "_month", "inner").where(_contains(d))
+    pairs = calendar.join(bucketed, "_month", "inner").where(_contains(F.col(date_col)))
     return pairs.select(*dates.columns, *history.columns)
 
 

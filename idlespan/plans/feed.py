@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from idlespan.operators import count_in_status_at, status_history
 from idlespan.plans.shop_daily import DAY, HISTORY_ORDER, KEY, THRESHOLD, report_quarters, shop_activity
-from idlespan.session import new_job_dir
+from idlespan.session import job_dir, new_job_dir
 from idlespan.sinks.files import history_schema, read_csv, write_csv, write_table
 from idlespan.sources.activity import trading_days
 from idlespan.sources.feed import classify_lines, feed_lines, typed_lines
@@ -37,6 +37,11 @@ def shop_daily_typed(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
+#: Lines as the quarantine job writes them; declared, so that a feed without lines can be read back.
+CLASSIFIED = ("source_file string, line_no bigint, shop_id bigint, trans_date date, n_trans bigint, reason string, "
+              "outcome string")
+
+
 def shop_daily_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Every franchise line that cannot feed the log, with its reason.
 
@@ -54,13 +59,13 @@ def shop_daily_quarantine(spark: SparkSession, tables_dir: str, target: str | No
 
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
     """The rejected lines written by ``shop_daily_quarantine`` at ``target``."""
-    lines = spark.read.parquet(f"{target}/lines")
+    lines = spark.read.schema(CLASSIFIED).parquet(f"{target}/lines")
     return lines.where(F.col("outcome") == "rejected").select("source_file", "line_no", "reason")
 
 
 def typed_beside_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The typed log written by ``shop_daily_quarantine`` at ``target``."""
-    lines = spark.read.parquet(f"{target}/lines")
+    lines = spark.read.schema(CLASSIFIED).parquet(f"{target}/lines")
     return lines.where(F.col("outcome") == "typed").select("source_file", "line_no", KEY, "trans_date", "n_trans")
 
 
@@ -73,7 +78,7 @@ def shop_status_dimension_csv(spark: SparkSession, tables_dir: str, target: str
 
     Returns the export, read back under its schema.
     """
-    target = target or new_job_dir(spark, "shop_status_dimension_csv")
+    target = target or job_dir(spark, "shop_status_dimension_csv", tables_dir)
     write_csv(feed_history(spark, tables_dir), target, order_by=HISTORY_ORDER)
     return read_csv(spark, target, history_schema(KEY))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlespan.plans.shop_daily import DAY, KEY, THRESHOLD
-from idlespan.session import new_job_dir
+from idlespan.session import job_dir
 from idlespan.sinks.day_store import DayStore
 from idlespan.sources.activity import activity_log
 from idlespan.sources.tables import read_table
@@ -24,7 +24,7 @@ from idlespan.streaming.maintained import current_dimension, refresh_status
 UPSERT_CUTOFF = dt.datetime(2022, 12, 1, tzinfo=dt.timezone.utc)
 
 
-def shop_store(spark: SparkSession, root: str, n_buckets: int = 16) -> DayStore:
+def shop_store(spark: SparkSession, root: str, n_buckets: int | None = None) -> DayStore:
     return DayStore(spark, root, [KEY], DAY, n_buckets)
 
 
@@ -43,17 +43,17 @@ def build_dimension(store: DayStore, rows: DataFrame, load_id: str, min_gap_days
     refresh_status(store, None, min_gap_days)
 
 
-def merge_load(store: DayStore, rows: DataFrame, load_id: str, min_gap_days: int = THRESHOLD) -> list[int]:
-    """Merge a later load and return the buckets that were rewritten."""
+def merge_load(store: DayStore, rows: DataFrame, load_id: str, min_gap_days: int = THRESHOLD) -> list[int] | None:
+    """Merge a later load and return the buckets that were rewritten (None: all of them)."""
     touched = store.add(load_days(rows), load_id)
-    refresh_status(store, touched, min_gap_days, load_id)
+    refresh_status(store, touched, min_gap_days)
     return touched
 
 
 def shop_status_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Build the dimension from rows reported before the cutoff, merge the rest, and return
     the merged table, which equals a full rebuild over all rows."""
-    store = shop_store(spark, root or new_job_dir(spark, "shop_status_upsert"))
+    store = shop_store(spark, root or job_dir(spark, "shop_status_upsert", tables_dir))
     rows = daily_rows(spark, tables_dir)
     cutoff = F.lit(UPSERT_CUTOFF)
     build_dimension(store, rows.where(F.col("reported_at") < cutoff), "before-cutoff")

@@ -37,7 +37,7 @@ from idlespan.operators import (
     status_runs as runs_op,
     status_timeline as timeline_op,
 )
-from idlespan.session import new_job_dir
+from idlespan.session import job_dir, new_job_dir
 from idlespan.sinks.files import history_schema, read_csv, write_csv, write_table
 from idlespan.sources.activity import activity_log as log_op
 from idlespan.sources.activity import trading_days
@@ -133,7 +133,7 @@ def shop_status_dimension(spark: SparkSession, tables_dir: str, target: str | No
     The target is replaced as a whole, so a rerun after a failure leaves the same table.
     Returns the written table.
     """
-    target = target or new_job_dir(spark, "shop_status_dimension")
+    target = target or job_dir(spark, "shop_status_dimension", tables_dir)
     write_table(shop_history(spark, tables_dir), target, order_by=HISTORY_ORDER)
     return spark.read.parquet(target)
 

@@ -7,21 +7,21 @@ span, however many raw rows arrive.
 
 Layout under ``root``::
 
-    settings/                         the bucket count, fixed when the store is created
-    days/bucket=<b>/load_id=<id>/     distinct pairs delivered by one load, sorted by key
+    settings/                         bucket count and day columns, fixed when the store is created
+    days/load_id=<id>/bucket=<b>/     distinct pairs delivered by one load, sorted by key
     <derived>/bucket=<b>/             a table computed from the days of bucket b
-    staging_<derived>/                new rows of the last update, before they replace partitions
-
-An entity's bucket is a hash of its key modulo ``n_buckets``. A load writes only its own
-``(bucket, load_id)`` partitions, with dynamic partition overwrite, so replaying a load
-after a failure rewrites the same files instead of adding copies. Derived tables are then
-recomputed for the buckets the load touched and replace just those partitions; entities
-in other buckets are not read or written. Every step is idempotent, which makes a load
-safe to retry and a stream safe to restart from its checkpoint.
+
+An entity's bucket is a hash of its key modulo ``n_buckets``. A load replaces its own folder
+as a whole, so one that is sent again, after a failure or with rows withdrawn, leaves no
+copies and nothing of what it held before. Derived tables are then recomputed for the buckets
+the load touched (all of them for a load sent again) and replace just those partitions.
+Every step is idempotent, which makes a load safe to retry and a stream safe to restart from
+its checkpoint.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "bucket"
 LOAD_ID = "load_id"
@@ -40,8 +41,10 @@ def entity_bucket(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], shuffle: bool = True) -> None:
-    """Write ``df`` replacing only the partitions it contains (dynamic partition overwrite).
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], shuffle: bool = True, whole: bool = False
+) -> None:
+    """Write ``df`` replacing only the partitions it contains, or the ``whole`` table.
 
     With ``shuffle``, rows are first hash-partitioned by the partition columns, so each
     output partition is written by one task as one file instead of a small file from every
@@ -49,7 +52,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     """
     out = df.repartition(*partition_by) if shuffle else df
     (out.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static" if whole else "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
 
@@ -59,16 +62,16 @@ class DayStore:
     """Distinct activity days of many entities, with tables derived per bucket.
 
     ``n_buckets`` is fixed for the life of a store: it decides where each entity's days
-    live. Choose it so that one bucket of days and of each derived table is a comfortable
-    size for one write task; on a large cluster that means hundreds to thousands.
+    live, and each bucket is one task's work. A new store takes the session's number of shuffle
+    partitions unless told otherwise; an existing one keeps its own.
     """
 
     spark: SparkSession
     root: str
     keys: Sequence[str]
     day_col: str = "activity_date"
-    n_buckets: int = 16
-    _settings_checked: bool = field(default=False, init=False, repr=False)
+    n_buckets: int | None = None
+    _schema: T.StructType | None = field(default=None, init=False, repr=False)
 
     @property
     def days_path(self) -> str:
@@ -81,68 +84,70 @@ class DayStore:
     def settings_path(self) -> str:
         return f"{self.root}/settings"
 
-    def check_settings(self) -> None:
-        """Record ``n_buckets`` with the store on first use and refuse a different one later.
+    def open(self, days: DataFrame | None = None) -> None:
+        """Read the store's settings, recording them first if ``days`` come to a new store.
 
-        Entities are placed by ``hash(key) % n_buckets``; opening a store with another
-        count would look for their days in the wrong buckets.
+        Entities are placed by ``hash(key) % n_buckets``; opening a store with another count would
+        look for their days in the wrong buckets, so it is refused.
         """
-        if self._settings_checked:
+        if self._schema is not None:
             return
-        self.spark.createDataFrame([(self.n_buckets,)], "n_buckets int").write.mode("ignore").parquet(
-            self.settings_path)
-        stored = self.spark.read.parquet(self.settings_path).collect()[0]["n_buckets"]
-        if stored != self.n_buckets:
-            raise ValueError(f"store at {self.root} uses {stored} buckets, not {self.n_buckets}")
-        self._settings_checked = True
-
-    def add(self, days: DataFrame, load_id: str) -> list[int]:
+        settings = "n_buckets int, days string"
+        if days is not None:
+            n = self.n_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            columns = days.select(*self.keys, self.day_col).schema.json()
+            self.spark.createDataFrame([(n, columns)], settings).write.mode("ignore").parquet(self.settings_path)
+        stored = self.spark.read.schema(settings).parquet(self.settings_path).first()
+        if self.n_buckets not in (None, stored["n_buckets"]):
+            raise ValueError(f"store at {self.root} uses {stored['n_buckets']} buckets, not {self.n_buckets}")
+        self.n_buckets = stored["n_buckets"]
+        self._schema = T.StructType.fromJson(json.loads(stored["days"])).add(LOAD_ID, T.StringType()).add(BUCKET, T.IntegerType())
+
+    def add(self, days: DataFrame, load_id: str) -> list[int] | None:
         """Store the distinct days of one load and return the buckets they fall in.
 
-        Writing the same ``load_id`` again replaces that load's files, so a retried load
-        does not duplicate anything. ``load_id`` is used as a folder name, so it is limited
-        to letters, digits and ``._-``.
+        A load that the store already has is replaced as a whole. Entities it no longer names may
+        have been in any bucket, and an earlier attempt may have stopped half-way, so the answer is then None:
+        every bucket. ``load_id`` is used as a folder name, so it is limited to letters, digits and ``._-``.
         """
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"load id {load_id!r} may hold only letters, digits and ._-")
-        self.check_settings()
-        staged = (
-            days.select(*self.keys, self.day_col)
-            .distinct()
-            .withColumn(BUCKET, entity_bucket(self.keys, self.n_buckets))
-            .withColumn(LOAD_ID, F.lit(load_id))
-        )
+        self.open(days)
+        path = f"{self.days_path}/{LOAD_ID}={load_id}"
+        try:
+            self.spark.read.schema("n int").parquet(path)
+            again = True
+        except AnalysisException:  # the folder does not exist
+            again = False
         # Sorted by key inside each file, so Parquet statistics let a scan for a few
         # entities skip the row groups of the others.
-        sorted_days = staged.repartition(BUCKET, LOAD_ID).sortWithinPartitions(BUCKET, LOAD_ID, *self.keys, self.day_col)
-        overwrite_partitions(sorted_days, self.days_path, [BUCKET, LOAD_ID], shuffle=False)
-        # The bucket list (at most n_buckets values) comes from the folders just written,
-        # so the load is not computed a second time; only this load's folders are listed.
-        try:
-            written = self.load_days(load_id)
-        except AnalysisException:
-            return []
+        (days.select(*self.keys, self.day_col).distinct()
+         .withColumn(BUCKET, entity_bucket(self.keys, self.n_buckets))
+         .repartitionById(self.n_buckets, F.col(BUCKET)).sortWithinPartitions(BUCKET, *self.keys, self.day_col)
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path))
+        if again:
+            return None
+        # The bucket list (at most n_buckets values) comes from the folders just written.
+        written = self._read_days().where(F.col(LOAD_ID) == load_id)
         return sorted(r[0] for r in written.select(BUCKET).distinct().collect())
 
-    def _read_days(self, *patterns: str) -> DataFrame:
-        paths = [f"{self.days_path}/{p}" for p in patterns] if patterns else [self.days_path]
-        return self.spark.read.option("basePath", self.days_path).parquet(*paths)
+    def _read_days(self) -> DataFrame:
+        self.open()
+        return self.spark.read.schema(self._schema).parquet(self.days_path)
 
     def days(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """Distinct ``(bucket, keys, day)`` over all loads, optionally for some buckets only.
 
-        With a bucket list only those buckets' folders are listed and read. The result is
-        hash-partitioned by bucket, once: operators keyed by ``(bucket, keys)`` (see
-        ``bucket_keys``) and the bucket-partitioned write of a derived table then need no
-        further shuffle.
+        With a bucket list only those buckets' folders are read. Each bucket goes to a task of its own, once:
+        operators keyed by ``(bucket, keys)`` (see ``bucket_keys``) and the bucket-partitioned write of
+        a derived table then need no further shuffle.
         """
-        if buckets is None:
-            stored = self._read_days()
-        else:
-            stored = self._read_days(*[f"{BUCKET}={b}" for b in buckets])
+        stored = self._read_days()
+        if buckets is not None:
+            stored = stored.where(F.col(BUCKET).isin(list(buckets)))
         return (
             stored.select(BUCKET, *self.keys, self.day_col)
-            .repartition(self.n_buckets, BUCKET)
+            .repartitionById(self.n_buckets, F.col(BUCKET))
             .distinct()
         )
 
@@ -163,29 +168,15 @@ class DayStore:
         """The entity keys with the bucket in front; a bucket is a function of the keys."""
         return [BUCKET, *self.keys]
 
-    def write_derived(self, name: str, df: DataFrame) -> None:
-        """Replace the buckets present in ``df`` of a derived table.
+    def write_derived(self, name: str, df: DataFrame, buckets: Sequence[int] | None) -> None:
+        """Replace a derived table, or only its partitions for ``buckets``, which ``df`` then holds.
 
         ``df`` must carry ``bucket`` and be partitioned by it, as anything computed from
         ``days`` with ``bucket_keys`` is.
         """
-        overwrite_partitions(df, self.derived_path(name), [BUCKET], shuffle=False)
-
-    def read_derived(self, name: str, buckets: Sequence[int] | None = None) -> DataFrame:
-        """A derived table, or only the partitions of ``buckets`` (read by their folders)."""
-        path = self.derived_path(name)
-        if buckets is None:
-            return self.spark.read.parquet(path)
-        chosen = ",".join(str(b) for b in buckets)
-        return self.spark.read.option("basePath", path).parquet(f"{path}/{BUCKET}={{{chosen}}}")
+        overwrite_partitions(df, self.derived_path(name), [BUCKET], shuffle=False, whole=buckets is None)
 
-    def has_derived(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.derived_path(name)).schema
-        except AnalysisException:
-            return False
-        return True
-
-    def load_days(self, load_id: str) -> DataFrame:
-        """The ``(bucket, keys, day)`` rows stored by one load."""
-        return self._read_days(f"{BUCKET}=*/{LOAD_ID}={load_id}").select(BUCKET, *self.keys, self.day_col)
+    def read_derived(self, name: str, schema: T.StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A derived table, or only the partitions of ``buckets``; without rows if none were written."""
+        table = self.spark.read.schema(schema).parquet(self.derived_path(name))
+        return table if buckets is None else table.where(F.col(BUCKET).isin(list(buckets)))

@@ -24,7 +24,7 @@ from idlespan.sources.activity import FIRST_VALID_PAYMENT_DAY, activity_log
 from idlespan.streaming.maintained import refresh_spans, refresh_status
 
 DaysOf = Callable[[DataFrame], DataFrame]
-Refresh = Callable[[DayStore, Sequence[int], str], None]
+Refresh = Callable[[DayStore, Sequence[int] | None, str], None]
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,11 +89,11 @@ def payment_days_of(
 
 
 def status_refresh(min_gap_days: int = 30) -> Refresh:
-    return lambda store, buckets, load_id: refresh_status(store, buckets, min_gap_days, load_id)
+    return lambda store, buckets, load_id: refresh_status(store, buckets, min_gap_days)
 
 
 def spans_refresh(min_gap_days: int = 30) -> Refresh:
-    return lambda store, buckets, load_id: refresh_spans(store, buckets, min_gap_days, load_id)
+    return lambda store, buckets, load_id: refresh_spans(store, buckets, min_gap_days)
 
 
 def run_status_stream(

@@ -1,32 +1,20 @@
 """Tables kept current from a ``DayStore``: the open/closed dimension, the per-bucket count
 of entities ever closed, and trading spans.
 
-Trading spans are extended the same way as the dimension below: an entity's last span
-ends on its last known day.
-
-A refresh replaces the partitions of the buckets a load touched, so the result after any
-sequence of loads equals a batch build over all rows, late rows included.
-
-Most rows arrive in order, and a day after an entity's last known day can only change the
-entity's current (last) period. The maintained dimension keeps that last day on the
-current period's row, so for such entities the new rows come from the load's days and the
-current row alone. Entities seen for the first time, and entities that received a day on
-or before their last known day (a late or re-reported row), are recomputed from all of
-their stored days. The new rows are written to a staging table before they replace the
-partitions they were read from; if a failure leaves some buckets already updated,
-replaying the load finds its days no longer after the last known day there and
-recomputes those entities.
+A refresh recomputes the buckets that a load touched from their stored days and replaces their
+partitions. There is one path for every load, in order, late or sent again, so the result after any
+sequence of loads equals a batch build over all rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from idlespan.functions.dates import CLOSED, END_DATE
+from idlespan.functions.dates import CLOSED
 from idlespan.operators.history import status_history, trading_spans
 from idlespan.sinks.day_store import BUCKET, DayStore, overwrite_partitions
 
@@ -34,208 +22,46 @@ DIMENSION = "dimension"
 CLOSED_COUNTS = "closed_counts"
 SPANS = "spans"
 
+_COUNTS = T.StructType([T.StructField("n_entities", T.LongType()), T.StructField(BUCKET, T.IntegerType())])
 
-def refresh_status(
-    store: DayStore,
-    buckets: Sequence[int] | None,
-    min_gap_days: int = 30,
-    load_id: str | None = None,
-) -> None:
-    """Bring the dimension and the ever-closed counts of ``buckets`` up to date with the
-    stored days (all buckets when ``None``).
 
-    With the ``load_id`` of the load that touched the buckets, entities whose new days all
-    follow their last known day are extended from their current row; the rest of the
-    touched entities are rebuilt from their stored days.
-    """
-    if buckets is not None and not buckets:
-        return
-    if load_id is None or buckets is None or not _extend(store, buckets, load_id, min_gap_days):
-        _rebuild(store, buckets, min_gap_days)
-    _write_closed_counts(store, buckets)
-
-
-def _rebuild(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int) -> None:
-    history = status_history(
-        store.days(buckets), store.bucket_keys, store.day_col, min_gap_days, with_last_day=True)
-    store.write_derived(DIMENSION, history)
-
-
-def _read_or_none(store: DayStore, name: str, buckets: Sequence[int]) -> DataFrame | None:
-    try:
-        df = store.read_derived(name, buckets)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
-
-
-# Above this many entities to recompute, their keys are not listed in the scan filter.
-PUSHED_KEYS_LIMIT = 10_000
-
-
-def _plan_split(store: DayStore, known: DataFrame, after_last) -> tuple[bool, DataFrame | None]:
-    """Decide how to bring the touched entities up to date.
-
-    Returns ``(extend, redo_days)``. ``extend`` is False when more than half of the
-    touched entities need a recompute, where rebuilding their buckets is cheaper.
-    ``redo_days`` are the stored days of the entities to recompute, or None when there
-    are none, so the day store is not read at all.
-    """
-    bk = store.bucket_keys
-    n_touched, n_redo = known.agg(
-        F.count(F.lit(1)), F.count_if(~after_last)).first()
-    if n_redo * 2 > n_touched:
-        return False, None
-    if n_redo == 0:
-        return True, None
-    redo = known.where(~after_last).select(*bk)
-    stored = store.days(sorted({r[0] for r in redo.select(BUCKET).distinct().collect()}))
-    if len(store.keys) == 1 and n_redo <= PUSHED_KEYS_LIMIT:
-        key = store.keys[0]
-        wanted = [r[0] for r in redo.select(key).collect()]
-        stored = stored.where(F.col(key).isin(wanted))
-    return True, stored.join(redo, bk, "left_semi")
-
-
-def _extend(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days: int) -> bool:
-    """Update the touched buckets from the load's days; False when there is no dimension yet."""
-    old = _read_or_none(store, DIMENSION, buckets)
-    if old is None:
-        return False
-    bk, day = store.bucket_keys, store.day_col
-    new = store.load_days(load_id)
-    current = old.where(F.col("valid_to") == F.lit(END_DATE)).select(
-        *bk, F.col("valid_from").alias("current_start"), F.col("last_day").alias("known_last_day"))
-    firsts = new.groupBy(*bk).agg(F.min(day).alias("_first_new"))
-    known = firsts.join(current, bk, "left")
-    after_last = F.coalesce(F.col("_first_new") > F.col("known_last_day"), F.lit(False))
-    extend, redo_days = _plan_split(store, known, after_last)
-    if not extend:
-        return False
-    in_order = known.where(after_last).select(*bk, "current_start", "known_last_day")
-    redo = known.where(~after_last).select(*bk)
-
-    # In-order entities: the current period, continued by the new days from the last day.
-    tail_days = new.join(in_order.select(*bk), bk, "left_semi").unionByName(
-        in_order.select(*bk, F.col("known_last_day").alias(day)))
-    tail = (
-        status_history(tail_days, bk, day, min_gap_days, with_last_day=True)
-        .join(in_order, bk)
-        .withColumn("valid_from", F.when(F.col("valid_from") == F.col("known_last_day"), F.col("current_start"))
-                    .otherwise(F.col("valid_from")))
-        .drop("current_start", "known_last_day")
-    )
-    # Everything else with new days: rebuilt from all of its stored days.
-    parts = [tail]
-    if redo_days is not None:
-        parts.append(status_history(redo_days, bk, day, min_gap_days, with_last_day=True))
-    # Untouched entities keep their rows; in-order ones keep those before the current period.
-    kept = (
-        old.join(redo, bk, "left_anti")
-        .join(in_order.select(*bk, "current_start"), bk, "left")
-        .where(F.col("current_start").isNull() | (F.col("valid_from") < F.col("current_start")))
-        .drop("current_start")
-    )
-    # The new rows are written once to the store's staging table, which cuts their lineage
-    # from the partitions they replace; the next load, or a replay, overwrites it.
-    staging = store.derived_path(f"staging_{DIMENSION}")
-    fresh = kept
-    for part in parts:
-        fresh = fresh.unionByName(part)
-    fresh.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(store.spark.read.parquet(staging), store.derived_path(DIMENSION), [BUCKET])
-    return True
-
-
-def _write_closed_counts(store: DayStore, buckets: Sequence[int] | None) -> None:
-    written = store.read_derived(DIMENSION, buckets)
-    closed = (
-        written.where(F.col("status") == F.lit(CLOSED))
-        .groupBy(BUCKET)
-        .agg(F.count_distinct(*store.keys).alias("n_entities"))
-    )
-    # A bucket whose entities are all open again must overwrite its old count with 0.
-    touched = written.select(BUCKET).distinct()
-    counts = touched.join(closed, BUCKET, "left").select(
-        F.coalesce("n_entities", F.lit(0)).cast("bigint").alias("n_entities"), BUCKET)
-    overwrite_partitions(counts, store.derived_path(CLOSED_COUNTS), [BUCKET])
+def _history(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30) -> DataFrame:
+    return status_history(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
+
 
+def _spans(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30) -> DataFrame:
+    return trading_spans(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
 
-def refresh_spans(
-    store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30, load_id: str | None = None
-) -> None:
-    """Bring the trading spans of ``buckets`` up to date (all buckets when ``None``).
 
-    An entity's last span ends on its last known day, so with the ``load_id`` of the load,
-    entities whose new days all follow that day are extended from their last span; the
-    rest of the touched entities are rebuilt from their stored days.
-    """
+def refresh_status(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30) -> None:
+    """Bring the dimension and the ever-closed counts of ``buckets`` up to date with the
+    stored days (all buckets when ``None``)."""
     if buckets is not None and not buckets:
         return
-    if load_id is None or buckets is None or not _extend_spans(store, buckets, load_id, min_gap_days):
-        spans = trading_spans(store.days(buckets), store.bucket_keys, store.day_col, min_gap_days)
-        store.write_derived(SPANS, spans)
-
-
-def _extend_spans(store: DayStore, buckets: Sequence[int], load_id: str, min_gap_days: int) -> bool:
-    old = _read_or_none(store, SPANS, buckets)
-    if old is None:
-        return False
-    bk, day = store.bucket_keys, store.day_col
-    new = store.load_days(load_id)
-    latest = F.max(F.struct("span_start", "span_end", "n_days")).alias("_last")
-    last_span = old.groupBy(*bk).agg(latest).select(
-        *bk, F.col("_last.span_start").alias("last_start"), F.col("_last.span_end").alias("last_end"),
-        F.col("_last.n_days").alias("last_n_days"))
-    firsts = new.groupBy(*bk).agg(F.min(day).alias("_first_new"))
-    known = firsts.join(last_span, bk, "left")
-    after_last = F.coalesce(F.col("_first_new") > F.col("last_end"), F.lit(False))
-    extend, redo_days = _plan_split(store, known, after_last)
-    if not extend:
-        return False
-    in_order = known.where(after_last).select(*bk, "last_start", "last_end", "last_n_days")
-    redo = known.where(~after_last).select(*bk)
-
-    # In-order entities: spans of the new days, starting from the last known day, whose
-    # first piece continues the last span (that day is counted once).
-    tail_days = new.join(in_order.select(*bk), bk, "left_semi").unionByName(
-        in_order.select(*bk, F.col("last_end").alias(day)))
-    continues = F.col("span_start") == F.col("last_end")
-    tail = (
-        trading_spans(tail_days, bk, day, min_gap_days)
-        .join(in_order, bk)
-        .withColumn("n_days", F.when(continues, F.col("n_days") + F.col("last_n_days") - 1).otherwise(F.col("n_days")))
-        .withColumn("span_start", F.when(continues, F.col("last_start")).otherwise(F.col("span_start")))
-        .drop("last_start", "last_end", "last_n_days")
-    )
-    parts = [tail]
-    if redo_days is not None:
-        parts.append(trading_spans(redo_days, bk, day, min_gap_days))
-    kept = (
-        old.join(redo, bk, "left_anti")
-        .join(in_order.select(*bk, "last_start"), bk, "left")
-        .where(F.col("last_start").isNull() | (F.col("span_start") < F.col("last_start")))
-        .drop("last_start")
-    )
-    staging = store.derived_path(f"staging_{SPANS}")
-    fresh = kept
-    for part in parts:
-        fresh = fresh.unionByName(part)
-    fresh.write.mode("overwrite").parquet(staging)
-    overwrite_partitions(store.spark.read.parquet(staging), store.derived_path(SPANS), [BUCKET])
-    return True
+    history = _history(store, buckets, min_gap_days)
+    store.write_derived(DIMENSION, history, buckets)
+    written = store.read_derived(DIMENSION, history.schema, buckets)
+    # A bucket whose entities are all open again must overwrite its old count with 0.
+    closed = F.when(F.col("status") == CLOSED, F.struct(*store.keys))
+    counts = written.groupBy(BUCKET).agg(F.count_distinct(closed).alias("n_entities")).select("n_entities", BUCKET)
+    overwrite_partitions(counts, store.derived_path(CLOSED_COUNTS), [BUCKET], whole=buckets is None)
+
+
+def refresh_spans(store: DayStore, buckets: Sequence[int] | None, min_gap_days: int = 30) -> None:
+    """Bring the trading spans of ``buckets`` up to date (all buckets when ``None``)."""
+    if buckets is None or buckets:
+        store.write_derived(SPANS, _spans(store, buckets, min_gap_days), buckets)
 
 
 def current_dimension(store: DayStore) -> DataFrame:
-    return store.read_derived(DIMENSION).drop(BUCKET, "last_day")
+    return store.read_derived(DIMENSION, _history(store, None).schema).drop(BUCKET)
 
 
 def ever_closed_total(store: DayStore) -> DataFrame:
     """One row, ``n_entities``: the sum of the per-bucket counts (at most ``n_buckets`` rows)."""
-    return store.read_derived(CLOSED_COUNTS).agg(
+    return store.read_derived(CLOSED_COUNTS, _COUNTS).agg(
         F.coalesce(F.sum("n_entities"), F.lit(0)).cast("bigint").alias("n_entities"))
 
 
 def current_spans(store: DayStore) -> DataFrame:
-    return store.read_derived(SPANS).drop(BUCKET)
+    return store.read_derived(SPANS, _spans(store, None).schema).drop(BUCKET)

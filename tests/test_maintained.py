@@ -198,22 +198,18 @@ def test_compacted_store_rebuilds_the_same_dimension(spark, tmp_path):
     compacted = store.compact_into(str(tmp_path / "compacted"))
     refresh_status(compacted, None)
     assert as_set(current_dimension(compacted)) == as_set(current_dimension(store))
-    loads = {p.name for p in (tmp_path / "compacted" / "days").glob("bucket=*/load_id=*")}
+    loads = {p.name for p in (tmp_path / "compacted" / "days").glob("load_id=*")}
     assert loads == {"load_id=compacted"}
 
 
-def test_in_order_loads_update_without_rebuilding(spark, tmp_path, monkeypatch):
+def test_in_order_loads(spark, tmp_path):
     rows = daily_rows(17, n_shops=10)
     on_time = [r for r in rows if r[1] is None or r[3] - LOADED <= dt.timedelta(days=r[1].toordinal() - BASE.toordinal() + 1)]
     df = spark.createDataFrame(on_time, SHOP_DAILY)
     split = LOADED + dt.timedelta(days=150)
     store = shop_store(spark, str(tmp_path / "store"), n_buckets=4)
     build_dimension(store, df.where(F.col("reported_at") < F.lit(split)), "first")
-    rebuilt = []
-    original = maintained._rebuild
-    monkeypatch.setattr(maintained, "_rebuild", lambda *a: (rebuilt.append(a), original(*a)))
     merge_load(store, df.where(F.col("reported_at") >= F.lit(split)), "second")
-    assert not rebuilt
     assert as_set(current_dimension(store)) == as_set(batch_history(df))
 
 
@@ -225,11 +221,11 @@ def test_replay_after_a_crash_after_the_dimension_was_written(spark, tmp_path, m
     original = maintained.overwrite_partitions
     crashed = []
 
-    def crash_on_counts(frame, path, partition_by, shuffle=True):
+    def crash_on_counts(frame, path, partition_by, **options):
         if path.endswith(maintained.CLOSED_COUNTS) and not crashed:
             crashed.append(path)
             raise RuntimeError("lost the driver after the dimension was written")
-        original(frame, path, partition_by, shuffle)
+        original(frame, path, partition_by, **options)
 
     monkeypatch.setattr(maintained, "overwrite_partitions", crash_on_counts)
     later = df.where(F.col("reported_at") >= F.lit(split))
@@ -242,7 +238,7 @@ def test_replay_after_a_crash_after_the_dimension_was_written(spark, tmp_path, m
     assert ever_closed_total(store).collect()[0][0] == count_entities_with_gap(days, "shop_id").collect()[0][0]
 
 
-def test_few_late_entities_are_recomputed_without_a_rebuild(spark, tmp_path, monkeypatch):
+def test_few_late_entities_are_recomputed(spark, tmp_path):
     first = [(shop, BASE + dt.timedelta(days=d), 1, LOADED) for shop in range(12) for d in range(0, 100, 3)]
     # Shop 1 and 2 get a late day that fills a gap; shop 3 gets a day it already had.
     gaps = [(shop, BASE + dt.timedelta(days=d), 1, LOADED) for shop in (1, 2) for d in (140, 200)]
@@ -253,10 +249,26 @@ def test_few_late_entities_are_recomputed_without_a_rebuild(spark, tmp_path, mon
             (3, BASE + dt.timedelta(days=3), 1, LOADED + dt.timedelta(days=300))]
     store = shop_store(spark, str(tmp_path / "store"), n_buckets=2)
     build_dimension(store, spark.createDataFrame(first + gaps, SHOP_DAILY), "first")
-    rebuilt = []
-    original = maintained._rebuild
-    monkeypatch.setattr(maintained, "_rebuild", lambda *a: (rebuilt.append(a), original(*a)))
     merge_load(store, spark.createDataFrame(later + late, SHOP_DAILY), "second")
-    assert not rebuilt
     everything = spark.createDataFrame(first + gaps + later + late, SHOP_DAILY)
     assert as_set(current_dimension(store)) == as_set(batch_history(everything))
+
+
+def test_load_sent_again_without_a_shop(spark, tmp_path):
+    """Days that a corrected load withdraws leave the dimension, whichever buckets they were in."""
+    first = [(shop, BASE + dt.timedelta(days=d), 1, LOADED) for shop in range(6) for d in (0, 10)]
+    sent = [(shop, BASE + dt.timedelta(days=80), 1, LOADED) for shop in range(6)]
+    corrected = [row for row in sent if row[0] != 2]
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=16)
+    build_dimension(store, spark.createDataFrame(first, SHOP_DAILY), "first")
+    merge_load(store, spark.createDataFrame(sent, SHOP_DAILY), "month")
+    merge_load(store, spark.createDataFrame(corrected, SHOP_DAILY), "month")
+    assert as_set(current_dimension(store)) == as_set(batch_history(spark.createDataFrame(first + corrected, SHOP_DAILY)))
+
+
+def test_store_without_rows(spark, tmp_path):
+    nothing = spark.createDataFrame([], SHOP_DAILY)
+    store = shop_store(spark, str(tmp_path / "store"))
+    build_dimension(store, nothing, "first")
+    merge_load(store, nothing, "second")
+    assert current_dimension(store).count() == 0 and ever_closed_total(store).first()[0] == 0

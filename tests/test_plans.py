@@ -42,21 +42,14 @@ def test_counts_on_dates_need_no_join(spark, sf001):
     assert plan.count("FileScan parquet") == 2
 
 
-def test_small_calendar_is_broadcast(spark, sf001):
-    plan = plan_of(shop_daily.status_as_of(spark, sf001))
-    assert "BroadcastNestedLoopJoin" in plan and "BuildLeft" in plan
-
-
-def test_large_calendar_joins_on_month_buckets(spark, sf001):
+def test_lookup_joins_on_months_and_agrees_with_the_counts(spark, sf001):
     history = shop_daily.shop_history(spark, sf001)
     calendar = spark.createDataFrame(
         [(dt.date(2021, 1, 1) + dt.timedelta(days=i),) for i in range(0, 800, 3)], "day date")
-    by_bucket = status_as_of(history, calendar, "day", broadcast_limit=10)
-    broadcast = status_as_of(history, calendar, "day")
-    assert "NestedLoopJoin" not in plan_of(by_bucket)
-    assert sorted(map(tuple, by_bucket.collect())) == sorted(map(tuple, broadcast.collect()))
+    found = status_as_of(history, calendar, "day")
+    assert "[_month" in plan_of(found)
     counts = count_in_status_at(history, calendar, "day", statuses=("open", "closed"), by_status=True)
-    pairs = by_bucket.groupBy("day", "status").count()
+    pairs = found.groupBy("day", "status").count()
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, pairs.collect()))
 
 
@@ -65,7 +58,7 @@ def test_store_refresh_shuffles_once(spark, sf001, tmp_path):
     store.add(load_days(daily_rows(spark, sf001)), "all")
     history = status_history(store.days([0, 1]), store.bucket_keys, store.day_col)
     plan = plan_of(history)
-    assert plan.count("Exchange ") == 1 and "hashpartitioning(bucket" in plan
+    assert plan.count("Exchange ") == 1 and "direct_shuffle_partition_id(bucket" in plan
 
 
 def test_each_input_table_is_scanned_once(spark, sf001):
