@@ -21,8 +21,8 @@ from idlespan.operators.gaps import (
 from idlespan.operators.history import observed_status_spans, status_changes, status_history, trading_spans
 from idlespan.operators.runs import collapse_runs, status_runs
 from idlespan.operators.temporal import (
-    activity_bounds,
     count_in_status_at,
+    counts_over_time,
     day_span,
     quarter_calendar,
     quarter_starts,
@@ -30,7 +30,6 @@ from idlespan.operators.temporal import (
 )
 
 __all__ = [
-    "activity_bounds",
     "activity_gaps",
     "closures_per_entity",
     "collapse_runs",
@@ -38,6 +37,7 @@ __all__ = [
     "count_entities_with_gap",
     "count_ever_in_status",
     "count_in_status_at",
+    "counts_over_time",
     "day_span",
     "entities_with_gap",
     "estimate_entities_with_gap",

@@ -1,9 +1,8 @@
 """Gaps between activity days, the closures they imply, and the status timeline.
 
-All window operators here partition by the entity key and order by day. Their input is
-either the distinct ``(entity, day)`` pairs, whose number per entity is bounded by the
-days in the log's span, or per-split counts of repeated rows (see ``activity_gaps``), so a
-hot entity never gathers its raw rows in one task.
+All window operators here partition by the entity key and order by day. Their input has one
+row per entity and distinct day, whose number per entity is bounded by the days in the log's
+span, so a hot entity never gathers its raw rows in one task.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from idlespan.functions.dates import CLOSED, OPEN, days_between
 
 
 # Largest number of copies one generated array holds when repeated rows are expanded.
-EXPANSION_CHUNK = 4096
+EXPANSION_CHUNK = 1024
 
 
 def keys_of(keys: str | Sequence[str]) -> list[str]:
@@ -30,8 +29,8 @@ def check_threshold(min_gap_days: int) -> None:
         raise ValueError(f"min_gap_days must be at least 2, got {min_gap_days}")
 
 
-def day_window(keys: Sequence[str], day_col: str, *tie_breakers: str):
-    return Window.partitionBy(*keys).orderBy(day_col, *tie_breakers)
+def day_window(keys: Sequence[str], day_col: str):
+    return Window.partitionBy(*keys).orderBy(day_col)
 
 
 def is_gap(gap_days: Column, min_gap_days: int) -> Column:
@@ -59,38 +58,26 @@ def activity_gaps(log: DataFrame, keys: str | Sequence[str], day_col: str = "act
     Rows keep their multiplicity: a day reported ``m`` times gives one row that looks back
     to the previous distinct day and ``m - 1`` rows with a gap of 0.
 
-    Repeated rows are first counted per input split, which happens before the shuffle.
-    The window then sees at most one row per day and split for each entity. Those counted
-    rows are spread by ``(keys, day, split)`` before they expand back to the rows of a
-    single split each, so neither a hot entity nor a hot day produces its output in one
-    task.
+    Repeated rows are first counted per entity and day, partly before the shuffle, so the window
+    sees one row per distinct day. A day's count then expands back into its rows in chunks of at
+    most ``EXPANSION_CHUNK``, and chunks are spread over tasks, so neither a hot entity nor a
+    hot day produces its output in one task.
     """
     ks = keys_of(keys)
-    counted = (
-        log.select(*ks, day_col, F.spark_partition_id().alias("_split"))
-        .groupBy(*ks, day_col, "_split")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    row_before = F.lag(day_col).over(day_window(ks, day_col, "_split"))
-    counted = counted.withColumn("_row_before", row_before)
-    day = F.col(day_col)
-    starts_day = F.col("_row_before").isNull() | (F.col("_row_before") != day)
+    counted = log.groupBy(*ks, day_col).agg(F.count(F.lit(1)).alias("_n"))
+    n_chunks = F.ceil(F.col("_n") / EXPANSION_CHUNK)
+    chunk_size = F.least(F.lit(EXPANSION_CHUNK), F.col("_n") - F.col("_chunk") * EXPANSION_CHUNK)
     # A fixed partition count: adaptive execution would otherwise merge these small rows
     # into few tasks by their shuffle size, not by the many rows each one expands into.
     spread = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Each counted row expands in two steps, chunks and then positions within a chunk, so
-    # no array holds more than EXPANSION_CHUNK elements however often a day repeats.
-    n_chunks = ((F.col("_n") - 1) / EXPANSION_CHUNK).cast("int") + 1
-    chunk_size = F.least(F.lit(EXPANSION_CHUNK), F.col("_n") - F.col("_chunk") * EXPANSION_CHUNK).cast("int")
     # Only the very first copy of a day looks back to the previous day; the others repeat it.
-    first_copy = F.col("_starts_day") & (F.col("_chunk") == 0) & (F.col("_copy") == 1)
+    first_copy = (F.col("_chunk") == 0) & (F.col("_copy") == 1)
     return (
-        counted.repartition(spread, *ks, day_col, "_split")
-        .select(*ks, day_col, "_row_before", "_n", starts_day.alias("_starts_day"),
-                F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
-        .select(*ks, day_col, "_row_before", "_starts_day", "_chunk",
-                F.explode(F.sequence(F.lit(1), chunk_size)).alias("_copy"))
-        .select(*ks, day_col, F.when(first_copy, F.col("_row_before")).otherwise(day).alias("prev_date"))
+        with_previous_day(counted, ks, day_col)
+        .select(*ks, day_col, "prev_date", "_n", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("_chunk"))
+        .repartition(spread, *ks, day_col, "_chunk")
+        .select(*ks, day_col, "prev_date", "_chunk", F.explode(F.sequence(F.lit(1).cast("long"), chunk_size)).alias("_copy"))
+        .select(*ks, day_col, F.when(first_copy, F.col("prev_date")).otherwise(F.col(day_col)).alias("prev_date"))
         .withColumn("gap_days", days_between(day_col, "prev_date"))
     )
 

@@ -52,13 +52,6 @@ def day_span(df: DataFrame, date_col: str, day_name: str = "day") -> DataFrame:
     return bounds.select(F.explode(F.sequence("_first", "_last")).alias(day_name))
 
 
-def activity_bounds(history: DataFrame) -> DataFrame:
-    """The first and last activity day of a history built ``with_last_day``, as two rows of
-    ``day``; the input of ``quarter_starts`` or ``day_span`` without rescanning the log."""
-    bounds = history.agg(F.min("valid_from").alias("_first"), F.max("last_day").alias("_last"))
-    return bounds.select(F.explode(F.array("_first", "_last")).alias("day"))
-
-
 def _contains(date: Column) -> Column:
     return (F.col("valid_from") <= date) & (date <= F.col("valid_to"))
 
@@ -88,6 +81,56 @@ def status_as_of(history: DataFrame, dates: DataFrame, date_col: str) -> DataFra
     return pairs.select(*dates.columns, *history.columns)
 
 
+def _changes(history: DataFrame, groups: Sequence[Column], end_date: dt.date, latest: Sequence[str] = ()) -> DataFrame:
+    """By how many periods each group grows on each day: ``_group0, ..., _day, _delta``, and the
+    greatest value of each column in ``latest``.
+
+    One pass over the periods emits both changes; an open-ended period has no end.
+    """
+    up = F.struct(F.col("valid_from").alias("_day"), F.lit(1).alias("_delta"))
+    down = F.when(
+        F.col("valid_to") < F.lit(end_date),
+        F.struct(F.date_add("valid_to", 1).alias("_day"), F.lit(-1).alias("_delta")))
+    changes = F.inline(F.filter(F.array(up, down), lambda c: c.isNotNull()))
+    names = [f"_group{i}" for i in range(len(groups))]
+    return (
+        history.select(*[g.alias(n) for g, n in zip(groups, names)], *latest, changes)
+        .groupBy(*names, "_day")
+        .agg(F.sum("_delta").alias("_delta"), *[F.max(c).alias(c) for c in latest])
+    )
+
+
+def counts_over_time(
+    history: DataFrame,
+    by: Sequence[str] = (),
+    statuses: Sequence[str] = (OPEN,),
+    until_last_day: bool = False,
+    end_date: dt.date = END_DATE,
+) -> DataFrame:
+    """How many entities are in one of ``statuses``, as periods of constant count:
+    ``by, n_entities, valid_from, valid_to``.
+
+    ``by`` names columns of ``history`` to count by. The result has at most one row per group and
+    day on which a count changed, whatever the number of entities; periods without
+    entities are left out. It can be looked up with ``status_as_of`` like a history. With ``until_last_day`` the
+    last period of a group ends on its last activity day; ``history`` must then be built ``with_last_day``.
+    """
+    periods = history.where(F.col("status").isin(list(statuses)))
+    changes = _changes(periods, [F.col(c) for c in by], end_date, ["last_day"] if until_last_day else [])
+    names = [f"_group{i}" for i in range(len(by))]
+    groups = Window.partitionBy(*names)
+    end = F.max("last_day").over(groups) if until_last_day else F.lit(end_date)
+    days = groups.orderBy("_day")
+    return (
+        changes.withColumn("_end", end)
+        .select(*[F.col(n).alias(c) for n, c in zip(names, by)],
+                F.sum("_delta").over(days).cast("bigint").alias("n_entities"),
+                F.col("_day").alias("valid_from"),
+                F.least(F.date_sub(F.lead("_day").over(days), 1), "_end").alias("valid_to"))
+        .where((F.col("n_entities") > 0) & (F.col("valid_from") <= F.col("valid_to")))
+    )
+
+
 def count_in_status_at(
     history: DataFrame,
     dates: DataFrame,
@@ -108,15 +151,8 @@ def count_in_status_at(
     periods = history.where(F.col("status").isin(statuses))
     group = F.col("status") if by_status else F.lit(None).cast("string")
     point_type = F.struct(*[F.col(c) for c in dates.columns])
-    # One pass over the periods emits both changes; an open-ended period has no "-1".
-    up = F.struct(F.col("valid_from").alias("_day"), F.lit(1).alias("_delta"))
-    down = F.when(
-        F.col("valid_to") < F.lit(end_date),
-        F.struct(F.date_add("valid_to", 1).alias("_day"), F.lit(-1).alias("_delta")))
     changes = (
-        periods.select(group.alias("_group"), F.inline(F.filter(F.array(up, down), lambda c: c.isNotNull())))
-        .groupBy("_group", "_day")
-        .agg(F.sum("_delta").alias("_delta"))
+        _changes(periods, [group], end_date).withColumnRenamed("_group0", "_group")
         .withColumn("_point", F.lit(None).cast(dates.select(point_type.alias("p")).schema["p"].dataType))
     )
     groups = F.explode(F.array(*[F.lit(s) for s in statuses])) if by_status else F.lit(None).cast("string")

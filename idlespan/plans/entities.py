@@ -8,17 +8,14 @@ written, independent of the session time zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from idlespan.functions.dates import OPEN
 from idlespan.operators import (
-    activity_bounds,
     count_entities_with_gap,
-    count_in_status_at,
+    counts_over_time,
     observed_status_spans,
-    quarter_starts,
     status_history,
 )
-from idlespan.plans.shop_daily import written_history
 from idlespan.sources.activity import activity_log, trading_days
 from idlespan.sources.tables import read_table
 
@@ -56,9 +53,15 @@ def suppliers_ever_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def suppliers_open_at_quarter_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suppliers open on the first day of every quarter the shipment log spans."""
-    history = written_history(spark, supplier_days(spark, tables_dir), ENTITY, 30)
-    calendar = quarter_starts(activity_bounds(history), "day").select("q_start")
-    return count_in_status_at(history, calendar, "q_start", statuses=(OPEN,))
+    history = status_history(supplier_days(spark, tables_dir), ENTITY, DAY, 30, with_last_day=True)
+    counts = counts_over_time(history, until_last_day=True)
+    starts = F.sequence(F.trunc("valid_from", "quarter"), F.trunc("valid_to", "quarter"), F.expr("INTERVAL 3 MONTHS"))
+    # The quarter holding a period's first day may have started before it.
+    return (
+        counts.select(F.explode(starts).alias("q_start"), "n_entities", "valid_from")
+        .where(F.col("q_start") >= F.col("valid_from"))
+        .select("q_start", "n_entities")
+    )
 
 
 def status_history_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

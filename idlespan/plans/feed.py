@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlespan.operators import count_in_status_at, status_history
+from idlespan.operators import count_ever_in_status, count_in_status_at, status_history
 from idlespan.plans.shop_daily import DAY, HISTORY_ORDER, KEY, THRESHOLD, report_quarters, shop_activity
 from idlespan.session import job_dir, new_job_dir
 from idlespan.sinks.files import history_schema, read_csv, write_csv, write_table
 from idlespan.sources.activity import trading_days
-from idlespan.sources.feed import classify_lines, feed_lines, typed_lines
+from idlespan.sources.feed import classify_lines, feed_lines, read_activity_csv, typed_lines
 from idlespan.sources.tables import read_table
 
 
@@ -95,19 +95,34 @@ def shop_status_report(spark: SparkSession, tables_dir: str, target: str | None
     target = target or new_job_dir(spark, "shop_status_report")
     write_table(feed_history(spark, tables_dir), f"{target}/dimension", order_by=HISTORY_ORDER)
     dimension = spark.read.parquet(f"{target}/dimension")
-    ever_closed = dimension.where(F.col("status") == "closed").agg(F.count_distinct(KEY).alias("n_entities"))
-    write_table(ever_closed, f"{target}/ever_closed")
+    write_table(count_ever_in_status(dimension, KEY), f"{target}/ever_closed")
     open_counts = count_in_status_at(dimension, report_quarters(spark, tables_dir), "q_start")
     write_table(open_counts.select("q_start", "n_entities"), f"{target}/open_at_quarter_start", order_by=["q_start"])
     return dimension
 
 
-def status_history_combined_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One shop dimension from both reporting channels; a day in both counts once."""
+def combined_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ``(shop_id, activity_date)`` trading days from both reporting channels."""
     daily = shop_activity(spark, tables_dir)
     typed = typed_lines(feed_as_csv_lines(spark, tables_dir)).select(KEY, F.col("trans_date").alias(DAY))
-    days = trading_days(daily.unionByName(typed), KEY, DAY)
-    return status_history(days, KEY, DAY, THRESHOLD)
+    return trading_days(daily.unionByName(typed), KEY, DAY)
+
+
+def status_history_combined_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One shop dimension from both reporting channels; a day in both counts once."""
+    return status_history(combined_days(spark, tables_dir), KEY, DAY, THRESHOLD)
+
+
+def status_history_from_csv_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """The shop dimension from a folder of CSV files with a header ``SHOP_ID, DATE, N_TRANS``.
+
+    Writes it to ``target`` as a Parquet table ordered by shop and start, replacing the one before,
+    and returns the written table. Lines that name no shop or no real date are left out.
+    """
+    typed = typed_lines(read_activity_csv(spark, folder))
+    days = trading_days(typed.select(KEY, F.col("trans_date").alias(DAY)), KEY, DAY)
+    write_table(status_history(days, KEY, DAY, THRESHOLD), target, order_by=HISTORY_ORDER)
+    return spark.read.schema(history_schema(KEY)).parquet(target)
 
 
 # The jobs of this module, each (spark, tables_dir) -> DataFrame.

@@ -12,21 +12,19 @@ as trading; repeated rows and re-reported days count once wherever days are comp
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlespan.functions.dates import CLOSED, OPEN, STATUSES
+from idlespan.functions.dates import CLOSED, STATUSES
 from idlespan.operators import (
-    activity_bounds,
     activity_gaps as gaps_op,
     closures_per_entity,
     collapse_runs as collapse_op,
     count_by_status,
     count_entities_with_gap,
     count_in_status_at,
-    day_span,
+    counts_over_time,
     estimate_entities_with_gap,
     inactive_periods as inactive_op,
     observed_status_spans as observed_op,
@@ -246,24 +244,42 @@ def shops_in_status_at_quarter_start(spark: SparkSession, tables_dir: str) -> Da
     return counts.select("q_start", "status", "n_entities")
 
 
-def written_history(
-    spark: SparkSession, days: DataFrame, keys: str | Sequence[str], min_gap_days: int = THRESHOLD
-) -> DataFrame:
-    """The history with each entity's last day, written once under the shared folder.
+def open_shops_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shops open on every calendar day from the first to the last trading day."""
+    history = status_history(shop_days(spark, tables_dir), KEY, DAY, THRESHOLD, with_last_day=True)
+    counts = counts_over_time(history, until_last_day=True)
+    return counts.select(F.explode(F.sequence("valid_from", "valid_to")).alias("day"), "n_entities")
 
-    Jobs that need both the history and the span of the log read this small table twice
-    instead of scanning the log twice.
-    """
-    target = new_job_dir(spark, "history")
-    status_history(days, keys, DAY, min_gap_days, with_last_day=True).write.parquet(target)
-    return spark.read.parquet(target)
 
+def open_counts_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open shops on each reporting quarter start, as published at the quarter's end and as known now.
 
-def open_shops_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shops open on every calendar day from the first to the last trading day."""
-    history = written_history(spark, shop_days(spark, tables_dir), KEY)
-    calendar = day_span(activity_bounds(history), "day")
-    return count_in_status_at(history, calendar, "day", statuses=(OPEN,)).select("day", "n_entities")
+    Late rows add trading days, which can open a shop earlier than was known, or close a silence that
+    ended later. Returns ``quarter, q_start, n_published, n_now, n_added, n_removed``, one row per quarter.
+
+    A shop is open on a day if its trading days around that day lie less than the threshold apart, or none
+    follows. So each row of the log is held against the reporting calendar, which has a row for each quarter
+    and is broadcast, and shrinks to those two days per shop and quarter before anything moves.
+    """
+    quarters = report_quarters(spark, tables_dir)
+    daily = read_table(spark, tables_dir, "shop_daily", KEY, "trans_date", "reported_at").dropna(subset=[KEY, "trans_date"])
+    day, start = F.col("trans_date"), F.col("q_start")
+    published = F.col("reported_at") < F.to_timestamp_ltz(F.concat(F.add_months(start, 3).cast("string"), F.lit(" 00:00:00Z")))
+
+    def is_open(known: Column) -> Column:
+        before, after = F.max(F.when(known & (day <= start), day)), F.min(F.when(known & (day >= start), day))
+        return before.isNotNull() & (after.isNull() | (F.datediff(after, before) < THRESHOLD))
+
+    shops = (
+        daily.join(F.broadcast(quarters.select("q_start")))
+        .groupBy(KEY, "q_start").agg(is_open(published).alias("then"), is_open(F.lit(True)).alias("now"))
+    )
+    counts = shops.groupBy("q_start").agg(
+        F.count_if("then").alias("n_published"), F.count_if("now").alias("n_now"),
+        F.count_if(F.col("now") & ~F.col("then")).alias("n_added"),
+        F.count_if(F.col("then") & ~F.col("now")).alias("n_removed"))
+    return quarters.join(counts, "q_start", "left").fillna(0).select(
+        "quarter", "q_start", "n_published", "n_now", "n_added", "n_removed")
 
 
 # Day on which every shop's status is looked up.
@@ -307,5 +323,6 @@ JOBS = (
     "closed_shops_at_quarter_start",
     "shops_in_status_at_quarter_start",
     "open_shops_daily",
+    "open_counts_restated",
     "shop_status_on_date",
 )

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlespan.functions.dates import OPEN
-from idlespan.operators import inactive_periods, status_as_of
+from idlespan.operators import counts_over_time, inactive_periods, status_as_of
 from idlespan.plans.shop_daily import DAY, KEY, THRESHOLD, report_quarters, shop_days
 from idlespan.operators.history import status_history
 from idlespan.sources.tables import read_table
@@ -49,10 +48,9 @@ def open_shops_by_format_at_quarter_start(spark: SparkSession, tables_dir: str)
     One row per quarter start and format with at least one open shop.
     """
     formats = read_table(spark, tables_dir, "shops", KEY, "shop_format")
-    history = status_history(shop_days(spark, tables_dir), KEY, DAY, THRESHOLD).where(F.col("status") == OPEN)
-    with_format = history.join(formats, KEY, "left")
-    pairs = status_as_of(with_format, report_quarters(spark, tables_dir), "q_start")
-    return pairs.groupBy("q_start", "shop_format").agg(F.count(F.lit(1)).alias("n_entities"))
+    history = status_history(shop_days(spark, tables_dir), KEY, DAY, THRESHOLD)
+    counts = counts_over_time(history.join(formats, KEY, "left"), by=["shop_format"])
+    return status_as_of(counts, report_quarters(spark, tables_dir), "q_start").select("q_start", "shop_format", "n_entities")
 
 
 # Bands of idle days for closure lengths, by their lowest number of idle days.

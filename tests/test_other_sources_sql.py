@@ -15,6 +15,8 @@ JOBS = [
     (feed, "status_history_combined_sources"),
     (transactions, "shop_activity_from_transactions"),
     (transactions, "shop_status_from_transactions"),
+    (transactions, "payments_per_status_period"),
+    (transactions, "like_for_like_sales"),
     (entities, "status_history_suppliers"),
     (entities, "suppliers_ever_closed"),
     (entities, "suppliers_open_at_quarter_start"),
