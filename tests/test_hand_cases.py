@@ -15,6 +15,7 @@ from idlespan.operators import (
     count_entities_with_gap,
     count_ever_in_status,
     count_in_status_at,
+    counts_over_time,
     day_span,
     estimate_entities_with_gap,
     observed_status_spans,
@@ -185,3 +186,24 @@ def test_day_counts_cover_every_day_of_the_span(spark, log):
     assert len(counts) == (d("06-01") - d("01-01")).days + 1
     # On 02-15 entities 1, 2, 3 and 7 are open; 4 and 5 are closed and 6 has not started.
     assert counts[d("02-15")] == 4
+
+
+def test_counts_over_time_by_group(spark):
+    end = dt.date(9999, 12, 31)
+    rows = [
+        (1, "kiosk", "open", d("01-01"), d("01-10"), None),
+        (1, "kiosk", "closed", d("01-11"), d("02-19"), None),
+        (1, "kiosk", "open", d("02-20"), end, d("03-01")),
+        (2, "kiosk", "open", d("01-05"), end, d("02-25")),
+        (3, None, "open", d("01-03"), end, d("01-03")),
+    ]
+    history = spark.createDataFrame(
+        rows, "shop_id bigint, kind string, status string, valid_from date, valid_to date, last_day date")
+    by_kind = {tuple(r) for r in counts_over_time(history, by=["kind"]).collect()}
+    assert by_kind == {
+        ("kiosk", 1, d("01-01"), d("01-04")), ("kiosk", 2, d("01-05"), d("01-10")),
+        ("kiosk", 1, d("01-11"), d("02-19")), ("kiosk", 2, d("02-20"), end), (None, 1, d("01-03"), end)}
+    in_all = {tuple(r) for r in counts_over_time(history, until_last_day=True).collect()}
+    assert in_all == {
+        (1, d("01-01"), d("01-02")), (2, d("01-03"), d("01-04")), (3, d("01-05"), d("01-10")),
+        (2, d("01-11"), d("02-19")), (3, d("02-20"), d("03-01"))}
