@@ -144,10 +144,12 @@ def _cut(common: np.ndarray):
                 single = np.arange(size.sum()) + np.repeat(start[everywhere] - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
                 own = hashes(single, single + LENGTH)
                 parts = [(key, own), (content, mix(own)), (text, np.repeat(text[everywhere], size)), (start, single), (n, np.ones(len(single), np.int64))]
-                key, content, text, start, n = (np.concatenate([old[~everywhere], new]) for old, new in parts)
+                # What repeats a stretch that is now split still repeats as a whole.
+                parts.append((again, np.zeros(len(single), bool)))
+                key, content, text, start, n, again = (np.concatenate([old[~everywhere], new]) for old, new in parts)
                 order = np.argsort(start, kind="stable")
-                key, content, text, start, n = (x[order] for x in (key, content, text, start, n))
-                again = _not_first(content, key)
+                key, content, text, start, n, again = (x[order] for x in (key, content, text, start, n, again))
+                again |= _not_first(content, key)
             doc, start = ids[text], start - offsets[text]
             new = ~again
             yield _rows(key[new], content[new], doc[new], start[new], n[new])

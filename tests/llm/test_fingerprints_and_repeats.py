@@ -9,6 +9,7 @@ import numpy as np
 from idlespan.llm.repeated_passages import LENGTH, without_repeats
 from idlespan.llm.suffix_arrays import common_prefixes, packed, suffix_array
 from idlespan.llm.winnowing import GRAM, WINDOW, edited_likeness, with_fingerprint
+from tests.llm.conftest import prose
 
 
 def test_edited_texts_and_likeness(documents, no_documents, texts):
@@ -53,8 +54,8 @@ def test_suffix_array_is_sorted():
             assert n == next((j for j, (x, y) in enumerate(zip(a, b)) if x != y or j == 9), min(len(a), len(b), 9))
 
 
-def test_repeats_are_removed_byte_for_byte(documents, no_documents, texts):
-    found = {r.doc_id: r for r in without_repeats(documents).collect()}
+def assert_repeats_removed(found, texts):
+    """Compare with a search for every string among all strings before it."""
     seen: set[bytes] = set()
     for i in sorted(texts):
         data = (texts[i] or "").encode()
@@ -67,4 +68,16 @@ def test_repeats_are_removed_byte_for_byte(documents, no_documents, texts):
         runs = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(data), gone.sum(), runs)
         assert bytes(found[i].kept) == kept and found[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
+
+
+def test_repeats_are_removed_byte_for_byte(documents, no_documents, texts):
+    assert_repeats_removed({r.doc_id: r for r in without_repeats(documents).collect()}, texts)
     assert without_repeats(no_documents).count() == 0
+
+
+def test_repeats_of_a_very_common_passage(spark):
+    """All texts open with the same words, enough for the sample to find their anchor common; some hold all they say twice."""
+    opening = prose(2, 60)[:95]
+    texts = {i: (opening + prose(100 + i, 25)) * (2 if i % 50 == 0 else 1) for i in range(1000)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    assert_repeats_removed({r.doc_id: r for r in without_repeats(rows).collect()}, texts)
