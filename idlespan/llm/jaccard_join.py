@@ -200,9 +200,10 @@ def _likely_links(heads: DataFrame, scratch: Scratch) -> DataFrame:
     keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))))
     banded = scratch.save(heads.select("doc_id", F.explode(keys).alias("meeting")), "bands")
     # Close texts share many bands; bands with the same members need to meet only once.
-    members = F.sum(F.xxhash64("doc_id") % (1 << 40))
-    meetings = (banded.groupBy("meeting").agg(F.count("*").alias("n"), members.alias("members")).where("n > 1")
-                .groupBy("n", "members").agg(F.min("meeting").alias("meeting")))
+    # Two independent hashes tell members apart, about 100 bits together.
+    total, parity = F.sum(F.xxhash64("doc_id") % (1 << 40)), F.bit_xor(F.xxhash64("doc_id", F.lit(1)))
+    meetings = (banded.groupBy("meeting").agg(F.count("*").alias("n"), total.alias("total"), parity.alias("parity")).where("n > 1")
+                .groupBy("n", "total", "parity").agg(F.min("meeting").alias("meeting")))
     met = (banded.join(meetings, "meeting")
            .join(heads.select("doc_id", F.col("signature").alias("payload")), "doc_id").withColumn("weight", F.lit(1)))
     read = lambda loads: np.frombuffer(b"".join(loads), np.uint16).reshape(-1, _VALUES)

@@ -29,6 +29,13 @@ def test_links_and_classes(documents, no_documents, texts):
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_pairs_whose_ids_have_equal_hash_sums(spark):
+    """The hashes of 585 and 4014, cut to 40 bits and a sign, add up to the same number as those of 2346 and 3142."""
+    rows = [(585, prose(7, 80)), (4014, prose(7, 80) + " end"), (2346, prose(8, 80)), (3142, prose(8, 80) + " end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {585: 585, 4014: 585, 2346: 2346, 3142: 2346}
+
+
 def test_leaked_items(spark, documents, no_documents, texts):
     items = {1: prose(2, 60)[20:200], 2: prose(99, 30), 3: "one two", 4: None, 5: (texts[12] or "")[9000:9150].upper()}
     benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
