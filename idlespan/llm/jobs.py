@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idlespan.llm import (
-    decontamination, jaccard_join, line_quality, mixing, repeated_passages, token_files, toxicity, winnowing)
+    decontamination, jaccard_join, line_quality, mixing, packing, repeated_passages, resampling, token_files, toxicity, winnowing)
 from idlespan.sources.tables import read_table
 
 
@@ -51,3 +51,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document once passages that occur earlier are removed."""
     return repeated_passages.without_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4,096 tokens."""
+    return packing.packed_documents(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts; the others with their scores."""
+    return resampling.resampled(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

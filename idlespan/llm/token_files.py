@@ -73,15 +73,15 @@ def decode_block(ranked: bytes, controls: bytes, data: bytes, n: int) -> np.ndar
     return np.frombuffer(ranked, "<u4")[decode_numbers(controls, data, n)]
 
 
-def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id`` and ``ids`` of whole texts: 16- or 32-bit little-endian ids, ended by id 0.
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+    """``doc_id`` and ``ids`` of whole texts: 16- or 32-bit little-endian ids, ended by ``end_id``.
 
     NULL and empty texts have the end id alone. ``tokenizer`` is a file of the ``tokenizers`` library that each
     executor can read.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        end = np.array([END_ID], encoder.dtype).tobytes()
+        end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
