@@ -1,4 +1,4 @@
-"""Franchise activity files: CSV lines with the header ``SHOP_ID,DATE,N_TRANS``.
+"""Franchise activity files: CSV lines under a header that names ``SHOP_ID``, ``DATE`` and ``N_TRANS``.
 
 The lines may come straight from CSV files (``read_activity_csv``) or from a table that
 keeps each line's cells as text (``feed_lines``). Either way every cell is text, and
@@ -18,34 +18,28 @@ usable line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from idlespan.functions.text import digits_to_long, iso_date, signed_digits_to_long, stripped
+from idlespan.sources.csv_files import read_csv_by_header
 
 # Header names of the franchise CSV files.
 HEADER = ("SHOP_ID", "DATE", "N_TRANS")
 
-CSV_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in HEADER])
-
 HEADER_LINE = "header"
 BAD_SHOP_ID = "bad_shop_id"
 BAD_DATE = "bad_date"
 
 
-def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read franchise CSV files with a header, every cell as text (no type inference).
+def read_activity_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Read franchise CSV files, every cell as text, each file's columns by the names in its own header.
 
     Adds ``source_file``, the name of the file each line came from.
     """
-    return (
-        spark.read.schema(CSV_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .select("*", F.col("_metadata.file_name").alias("source_file"))
-    )
+    return read_csv_by_header(spark, path, HEADER)
 
 
 def feed_lines(feed: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ SHOP_TRANSACTIONS = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+SHOP_CLOSURE_PLANS = T.StructType([
+    T.StructField("plan_id", T.LongType()),
+    T.StructField("shop_id", T.LongType()),
+    T.StructField("planned_from", T.DateType()),
+    T.StructField("planned_to", T.DateType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("entered_at", T.TimestampType()),
+])
+
 REPORT_QUARTERS = T.StructType([
     T.StructField("quarter", T.StringType()),
     T.StructField("q_start", T.DateType()),
@@ -61,6 +70,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "shop_daily": SHOP_DAILY,
     "shop_daily_feed": SHOP_DAILY_FEED,
     "shop_transactions": SHOP_TRANSACTIONS,
+    "shop_closure_plans": SHOP_CLOSURE_PLANS,
     "report_quarters": REPORT_QUARTERS,
 }
 
