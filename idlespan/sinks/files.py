@@ -29,7 +29,7 @@ def history_schema(key: str, key_type: T.DataType = T.LongType()) -> T.StructTyp
 
 
 @contextmanager
-def _sorted(df: DataFrame, order_by: Sequence[str]) -> Iterator[DataFrame]:
+def staged_in_order(df: DataFrame, order_by: Sequence[str]) -> Iterator[DataFrame]:
     """``df`` globally sorted by ``order_by``, computed once.
 
     A global sort samples its input to choose range boundaries and then reads it again;
@@ -53,7 +53,7 @@ def _sorted(df: DataFrame, order_by: Sequence[str]) -> Iterator[DataFrame]:
 
 def write_table(df: DataFrame, path: str, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at ``path`` with ``df``, sorted by ``order_by`` if given."""
-    with _sorted(df, order_by) as out:
+    with staged_in_order(df, order_by) as out:
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -63,7 +63,7 @@ def write_table(df: DataFrame, path: str, order_by: Sequence[str] = (), partitio
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Replace the CSV export at ``path``: a header in each part file, ISO dates, rows in
     ``order_by`` order across the part files."""
-    with _sorted(df, order_by) as out:
+    with staged_in_order(df, order_by) as out:
         (out.write.mode("overwrite")
             .option("header", True)
             .option("dateFormat", "yyyy-MM-dd")
