@@ -9,6 +9,8 @@ from idlespan.functions.dates import (
     days_between,
     quarter_label,
     quarter_start,
+    utc_date,
+    wall_clock_micros,
 )
 from idlespan.functions.text import (
     digits_to_long,
@@ -30,4 +32,6 @@ __all__ = [
     "quarter_start",
     "signed_digits_to_long",
     "stripped",
+    "utc_date",
+    "wall_clock_micros",
 ]

@@ -29,6 +29,18 @@ def as_date(col: str | Column) -> Column:
     return F.to_date(F.col(col) if isinstance(col, str) else col)
 
 
+def utc_date(col: str | Column) -> Column:
+    """The calendar date of a zoned timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col) if isinstance(col, str) else col) / 86_400).cast("int"))
+
+
+def wall_clock_micros(col: str | Column) -> Column:
+    """Microseconds from 1970 to a ``timestamp_ntz`` as it is written, without any time zone's summer-time shifts."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = F.unix_date(F.to_date(c)).cast("bigint") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def quarter_start(col: str | Column) -> Column:
     """First day of the calendar quarter holding a date."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "quarter")

@@ -8,13 +8,14 @@ span, however many raw rows arrive.
 Layout under ``root``::
 
     settings/                         bucket count and day columns, fixed when the store is created
+    settled/load_id=<id>/             whether the derived tables reflect a load
     days/load_id=<id>/bucket=<b>/     distinct pairs delivered by one load, sorted by key
     <derived>/bucket=<b>/             a table computed from the days of bucket b
 
 An entity's bucket is a hash of its key modulo ``n_buckets``. A load replaces its own folder
 as a whole, so one that is sent again, after a failure or with rows withdrawn, leaves no
 copies and nothing of what it held before. Derived tables are then recomputed for the buckets
-the load touched (all of them for a load sent again) and replace just those partitions.
+in which it brought or withdrew days and replace just those partitions.
 Every step is idempotent, which makes a load safe to retry and a stream safe to restart from
 its checkpoint.
 """
@@ -103,33 +104,70 @@ class DayStore:
         self.n_buckets = stored["n_buckets"]
         self._schema = T.StructType.fromJson(json.loads(stored["days"])).add(LOAD_ID, T.StringType()).add(BUCKET, T.IntegerType())
 
+    def _bucketed(self, days: DataFrame, *more: str) -> DataFrame:
+        """Distinct days with their bucket, each bucket in one task, sorted by key inside it: Parquet statistics then let
+        a scan for a few entities skip the row groups of the others."""
+        return (days.select(*more, *self.keys, self.day_col).distinct()
+                .withColumn(BUCKET, entity_bucket(self.keys, self.n_buckets))
+                .repartitionById(self.n_buckets, F.col(BUCKET)).sortWithinPartitions(*more, BUCKET, *self.keys, self.day_col))
+
     def add(self, days: DataFrame, load_id: str) -> list[int] | None:
-        """Store the distinct days of one load and return the buckets they fall in.
+        """Store the distinct days of one load and return the buckets to refresh in derived tables.
 
-        A load that the store already has is replaced as a whole. Entities it no longer names may
-        have been in any bucket, and an earlier attempt may have stopped half-way, so the answer is then None:
+        A load that the store already has is replaced as a whole. If it was settled, only the buckets of entities that gain or
+        lose a day are returned. If it was not, an earlier attempt may have stopped half-way, so the answer is None:
         every bucket. ``load_id`` is used as a folder name, so it is limited to letters, digits and ``._-``.
         """
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"load id {load_id!r} may hold only letters, digits and ._-")
         self.open(days)
         path = f"{self.days_path}/{LOAD_ID}={load_id}"
+        changed = None
+        again = self._exists(path)
+        if again and self._is_settled(load_id):
+            stored = self._read_days().where(F.col(LOAD_ID) == load_id).select(*self.keys, self.day_col)
+            # Both sides hold a day once, so a day on one side alone is counted once.
+            changed = self._buckets_of(
+                stored.unionByName(days.select(*self.keys, self.day_col).distinct())
+                .groupBy(*self.keys, self.day_col).count().where("count = 1")
+                .select(entity_bucket(self.keys, self.n_buckets).alias(BUCKET)))
+            if not changed:
+                return changed
+            self._mark([load_id], False)
+        self._bucketed(days).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path)
+        if again:
+            return changed
+        # The folders just written name the buckets.
+        return self._buckets_of(self._read_days().where(F.col(LOAD_ID) == load_id))
+
+    def add_all(self, days: DataFrame) -> None:
+        """Replace all loads of the store by ``days``, whose column ``load_id`` names the load of each. Refresh every bucket then."""
+        self.open(days)
+        (self._bucketed(days, LOAD_ID).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(LOAD_ID, BUCKET).parquet(self.days_path))
+
+    def settle(self, *load_ids: str) -> None:
+        """Record that the derived tables reflect these loads, so that one sent again can be compared with what it held."""
+        self._mark(load_ids, True)
+
+    def _mark(self, load_ids: Sequence[str], settled: bool) -> None:
+        marks = self.spark.createDataFrame([(i, settled) for i in load_ids], f"{LOAD_ID} string, settled boolean")
+        overwrite_partitions(marks.coalesce(1), f"{self.root}/settled", [LOAD_ID], shuffle=False)
+
+    def _exists(self, path: str) -> bool:
         try:
             self.spark.read.schema("n int").parquet(path)
-            again = True
+            return True
         except AnalysisException:  # the folder does not exist
-            again = False
-        # Sorted by key inside each file, so Parquet statistics let a scan for a few
-        # entities skip the row groups of the others.
-        (days.select(*self.keys, self.day_col).distinct()
-         .withColumn(BUCKET, entity_bucket(self.keys, self.n_buckets))
-         .repartitionById(self.n_buckets, F.col(BUCKET)).sortWithinPartitions(BUCKET, *self.keys, self.day_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(path))
-        if again:
-            return None
-        # The bucket list (at most n_buckets values) comes from the folders just written.
-        written = self._read_days().where(F.col(LOAD_ID) == load_id)
-        return sorted(r[0] for r in written.select(BUCKET).distinct().collect())
+            return False
+
+    def _is_settled(self, load_id: str) -> bool:
+        path = f"{self.root}/settled/{LOAD_ID}={load_id}"
+        return self._exists(path) and not self.spark.read.schema("settled boolean").parquet(path).where("settled").isEmpty()
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        """At most ``n_buckets`` numbers."""
+        return sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
 
     def _read_days(self) -> DataFrame:
         self.open()

@@ -57,6 +57,7 @@ def maintain(
         load_id = f"batch-{batch_id:010d}"
         touched = store.add(days_of(batch), load_id)
         refresh(store, touched, load_id)
+        store.settle(load_id)
 
     writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idlespan.operators import count_entities_with_gap, status_history, trading_spans
-from idlespan.plans.maintenance import build_dimension, merge_load, shop_store
+from idlespan.plans.maintenance import build_dimension, build_from_loads, load_days, merge_load, shop_store
 from idlespan.sinks.day_store import DayStore
 from idlespan.streaming import maintained
 from idlespan.sources.activity import activity_log, trading_days
@@ -272,3 +272,39 @@ def test_store_without_rows(spark, tmp_path):
     build_dimension(store, nothing, "first")
     merge_load(store, nothing, "second")
     assert current_dimension(store).count() == 0 and ever_closed_total(store).first()[0] == 0
+
+
+def bucket_files(store) -> dict[str, list[str]]:
+    folder = os.path.join(store.root, "dimension")
+    return {b: sorted(os.listdir(os.path.join(folder, b))) for b in os.listdir(folder) if b.startswith("bucket=")}
+
+
+def test_corrected_load_rewrites_only_the_buckets_it_changes(spark, tmp_path):
+    rows = spark.createDataFrame(daily_rows(12, n_shops=60), SHOP_DAILY)
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=16)
+    build_from_loads(store, rows)
+    assert as_set(current_dimension(store)) == as_set(batch_history(rows))
+    load = F.date_format("reported_at", "yyyy-MM") == "2022-04"
+    # Made-up correction: shops 3 and 4 are withdrawn from April's load, and shop 5 gains a day.
+    gained = spark.createDataFrame([(5, BASE + dt.timedelta(days=400), 1, LOADED)], SHOP_DAILY)
+    corrected = rows.where(load & ~F.col("shop_id").isin(3, 4)).unionByName(gained)
+    before = bucket_files(store)
+    touched = merge_load(store, corrected, "2022-04")
+    after = bucket_files(store)
+    assert 1 <= len(touched) <= 3
+    assert {b for b in before if before[b] != after.get(b)} == {f"bucket={b}" for b in touched}
+    expected = as_set(batch_history(rows.where(~load).unionByName(corrected)))
+    assert as_set(current_dimension(store)) == expected
+    assert merge_load(store, corrected, "2022-04") == [] and bucket_files(store) == after
+    assert as_set(current_dimension(store)) == expected
+
+
+def test_corrected_load_after_a_stop_part_way(spark, tmp_path):
+    """The load was replaced, but the job stopped before the dimension followed: the next attempt rebuilds every bucket."""
+    rows = spark.createDataFrame(daily_rows(13), SHOP_DAILY)
+    store = shop_store(spark, str(tmp_path / "store"), n_buckets=4)
+    build_dimension(store, rows, "all")
+    fewer = rows.where(F.col("shop_id") % 3 != 0)
+    assert store.add(load_days(fewer), "all")
+    assert merge_load(store, fewer, "all") is None
+    assert as_set(current_dimension(store)) == as_set(batch_history(fewer))
