@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idlespan.plans import entities, feed, maintenance, shop_daily, shops, transactions
+from idlespan.plans import calendars, closures, entities, feed, maintenance, shop_daily, shops, transactions
 from idlespan.sinks.files import write_csv, write_table
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,7 +26,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every ready-made job by name."""
     found: dict[str, Job] = {}
-    for module in (shop_daily, feed, transactions, entities, shops, maintenance):
+    for module in (shop_daily, feed, transactions, entities, shops, closures, calendars, maintenance):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

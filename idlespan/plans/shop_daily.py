@@ -35,6 +35,7 @@ from idlespan.operators import (
     status_runs as runs_op,
     status_timeline as timeline_op,
 )
+from idlespan.operators.versions import history_versions
 from idlespan.session import job_dir, new_job_dir
 from idlespan.sinks.files import history_schema, read_csv, write_csv, write_table
 from idlespan.sources.activity import activity_log as log_op
@@ -155,6 +156,15 @@ def status_history_as_reported(spark: SparkSession, tables_dir: str) -> DataFram
     return shop_history(spark, tables_dir, reported_before=AS_REPORTED_AT)
 
 
+def shop_status_bitemporal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the dimension: each period with the load time that brought it and the one that replaced it.
+
+    Returns ``shop_id, status, valid_from, valid_to, known_from, known_until``; periods that still hold have no ``known_until``.
+    """
+    daily = read_table(spark, tables_dir, "shop_daily", KEY, "trans_date", "reported_at").dropna(subset=[KEY, "trans_date"])
+    return history_versions(daily, KEY, "trans_date", "reported_at", THRESHOLD)
+
+
 # Day as of which a final silence of at least the threshold closes a shop.
 SILENCE_AS_OF = dt.date(2022, 12, 31)
 
@@ -309,6 +319,7 @@ JOBS = (
     "status_history_first_200",
     "status_history_threshold_31",
     "status_history_as_reported",
+    "shop_status_bitemporal",
     "status_history_closing_silence",
     "observed_status_spans",
     "shop_status_changes",

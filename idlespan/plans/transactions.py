@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idlespan.functions.dates import OPEN
+from idlespan.functions.dates import OPEN, wall_clock_micros
 from idlespan.operators import status_as_of, status_history
+from idlespan.operators.ranks import saved_in_order, with_position, with_previous_value
 from idlespan.plans.feed import combined_days
 from idlespan.plans.shop_daily import DAY, KEY, SILENCE_AS_OF, THRESHOLD, report_quarters
-from idlespan.sources.activity import payment_activity, payment_days
+from idlespan.session import new_job_dir
+from idlespan.sources.activity import FIRST_VALID_PAYMENT_DAY, payment_activity, payment_days
 from idlespan.sources.tables import read_table
 
 
@@ -110,10 +112,41 @@ def like_for_like_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
         "quarter", "q_start", "currency", "n_shops", "amount", "amount_year_before", growth.alias("growth"))
 
 
+def payment_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each shop usually and at most goes without a payment.
+
+    Returns ``shop_id, n_payments, usual_hours, longest_hours, longest_from`` for shops with at least two payments: the median and the longest time
+    between two payments that follow each other, and when the longest began. Broken clock times are left out.
+
+    One shop can have most of the payments. They are sorted across all tasks, first by time to find silences, then
+    by length to find the middle ones, and no task ever holds a whole shop.
+    """
+    work = new_job_dir(spark, "payment_silences")
+    first_valid = F.lit(dt.datetime.combine(FIRST_VALID_PAYMENT_DAY, dt.time())).cast("timestamp_ntz")
+    paid = payments(spark, tables_dir).where(F.col(KEY).isNotNull() & (F.col("txn_ts") >= first_valid)).dropDuplicates(["txn_id"])
+    in_time = saved_in_order(paid.select(KEY, "txn_ts", wall_clock_micros("txn_ts").alias("at")), f"{work}/by_time", ["at"], KEY)
+    silences = (
+        with_previous_value(in_time, KEY, "txn_ts", "since").where(F.col("since").isNotNull())
+        .select(KEY, "since", (F.col("at") - wall_clock_micros("since")).alias("length"))
+    )
+    by_length = saved_in_order(silences, f"{work}/by_length", ["length", F.desc("since")], KEY)
+    ranked = with_position(by_length, KEY)
+    # The middle one, or both of them, and the last, which is the earliest of the longest.
+    middle = F.col("position").isin(F.floor((F.col("rows") - 1) / 2), F.floor(F.col("rows") / 2))
+    last = F.col("position") == F.col("rows") - 1
+    hours = lambda micros: micros / 3_600_000_000
+    return (
+        ranked.where(middle | last).groupBy(KEY)
+        .agg((F.max("rows") + 1).alias("n_payments"), hours(F.avg(F.when(middle, F.col("length")))).alias("usual_hours"),
+             hours(F.max("length")).alias("longest_hours"), F.max(F.when(last, F.col("since"))).alias("longest_from"))
+    )
+
+
 # The jobs of this module, each (spark, tables_dir) -> DataFrame.
 JOBS = (
     "shop_activity_from_transactions",
     "shop_status_from_transactions",
     "payments_per_status_period",
     "like_for_like_sales",
+    "payment_silences",
 )

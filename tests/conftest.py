@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = (
-    "shops", "shop_daily", "shop_daily_feed", "shop_transactions", "report_quarters",
+    "shops", "shop_daily", "shop_daily_feed", "shop_transactions", "shop_closure_plans", "report_quarters",
     "lineitem", "orders", "events", "supplier", "customer",
 )
 

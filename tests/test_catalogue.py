@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 from idlespan.__main__ import jobs, main
-from idlespan.plans import entities, feed, maintenance, shop_daily, shops, sql_statement_names, transactions
+from idlespan.plans import calendars, closures, entities, feed, maintenance, shop_daily, shops, sql_statement_names, transactions
 
 
 def test_each_statement_names_a_job():
@@ -13,7 +13,7 @@ def test_each_statement_names_a_job():
 
 
 def test_job_names_are_unique():
-    names = [n for m in (shop_daily, feed, transactions, entities, shops, maintenance) for n in m.JOBS]
+    names = [n for m in (shop_daily, feed, transactions, entities, shops, closures, calendars, maintenance) for n in m.JOBS]
     assert len(names) == len(set(names))
 
 
