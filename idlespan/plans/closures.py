@@ -15,8 +15,10 @@ from idlespan.functions.dates import CLOSED, END_DATE, OPEN, quarter_start
 from idlespan.operators import (
     common_days, covered_days, inactive_periods, overlapping, overlaps_of_disjoint, quarter_calendar)
 from idlespan.plans.feed import combined_days, status_history_combined_sources
-from idlespan.plans.shop_daily import DAY, KEY, SILENCE_AS_OF, THRESHOLD, shop_history
+from idlespan.plans.shop_daily import DAY, KEY, SILENCE_AS_OF, THRESHOLD, report_quarters, shop_days, shop_history
 from idlespan.plans.transactions import payments
+from idlespan.session import job_dir
+from idlespan.sinks.files import write_table
 from idlespan.sources.activity import payment_days
 from idlespan.sources.tables import read_table
 
@@ -109,10 +111,42 @@ def open_period_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Logarithm of a summary's size. It is exact up to 16,384 shops and within 2.5 % beyond, and never exceeds 128 KiB.
+SKETCH_SIZE = 14
+
+
+def shops_closed_in_spans(summaries: DataFrame) -> DataFrame:
+    """``q_from, q_to, n_shops_estimate`` for every span of the quarters in ``summaries`` (``q_start`` and a theta sketch ``shops``).
+
+    A shop closed in several quarters of a span counts once. Only the summaries are read, one row for each quarter.
+    """
+    starts = F.array_agg("q_start").over(Window.partitionBy(F.lit(0)))
+    spans = F.flatten(F.transform(
+        F.filter("starts", lambda a: a <= F.col("q_start")),
+        lambda a: F.transform(F.filter("starts", lambda b: b >= F.col("q_start")), lambda b: F.struct(a.alias("q_from"), b.alias("q_to")))))
+    united = F.theta_sketch_estimate(F.theta_union_agg("shops", SKETCH_SIZE))
+    return (summaries.withColumn("starts", starts).select("shops", F.inline(spans))
+            .groupBy("q_from", "q_to").agg(F.coalesce(united, F.lit(0)).cast("double").alias("n_shops_estimate")))
+
+
+def shops_closed_in_span_approx(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """About how many shops were closed at some time in each span of reporting quarters.
+
+    One summary per quarter is saved at ``target``, and every span is answered from those alone.
+    """
+    target = target or job_dir(spark, "shops_closed_in_span_approx", tables_dir)
+    quarters = F.sequence(quarter_start("inactive_from"), quarter_start("inactive_to"), F.expr("INTERVAL 3 MONTHS"))
+    closed = inactive_periods(shop_days(spark, tables_dir), KEY, DAY, THRESHOLD).select(KEY, F.explode(quarters).alias("q_start"))
+    sketches = closed.groupBy("q_start").agg(F.theta_sketch_agg(KEY, SKETCH_SIZE).alias("shops"))
+    write_table(report_quarters(spark, tables_dir).select("q_start").join(sketches, "q_start", "left"), target)
+    return shops_closed_in_spans(spark.read.schema("q_start date, shops binary").parquet(target))
+
+
 # The jobs of this module, each (spark, tables_dir) -> DataFrame.
 JOBS = (
     "shop_movements_by_quarter",
     "closures_against_plans",
     "closures_reported_against_paid",
     "open_period_survival",
+    "shops_closed_in_span_approx",
 )

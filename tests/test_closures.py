@@ -12,7 +12,7 @@ from idlespan.operators import (
     calendar_days, covered_days, merge_calendars, overlapping, overlaps_of_disjoint, status_history, year_calendars)
 from idlespan.operators.ranks import saved_in_order, with_position, with_previous_value
 from idlespan.plans import calendars, closures, sql_statement, transactions
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, duckdb_rows, rows_of
 
 JOBS = [
     (closures, "shop_movements_by_quarter"),
@@ -33,6 +33,34 @@ def test_matches_sql(spark, request, folder, module, name):
     assert_same_rows(getattr(module, name)(spark, tables), tables, sql_statement(name))
 
 
+EXACT_SPANS = """
+WITH days AS (SELECT DISTINCT shop_id, trans_date AS day FROM shop_daily WHERE shop_id IS NOT NULL AND trans_date IS NOT NULL),
+closures AS (SELECT * FROM (SELECT shop_id, lag(day) OVER (PARTITION BY shop_id ORDER BY day) + 1 AS a, day - 1 AS b FROM days) WHERE b - a >= 28),
+closed AS (SELECT DISTINCT shop_id, q_start FROM closures JOIN report_quarters ON a < q_start + INTERVAL 3 MONTH AND b >= q_start)
+SELECT f.q_start AS q_from, t.q_start AS q_to, count(DISTINCT c.shop_id) AS n
+FROM report_quarters f JOIN report_quarters t ON f.q_start <= t.q_start LEFT JOIN closed c ON c.q_start BETWEEN f.q_start AND t.q_start
+GROUP BY ALL"""
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_shops_closed_in_spans_of_quarters(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    _, exact = duckdb_rows(tables, EXACT_SPANS)
+    exact = {r[:2]: r[2] for r in exact}
+    found = {r[:2]: r[2] for r in rows_of(closures.shops_closed_in_span_approx(spark, tables))}
+    assert found.keys() == exact.keys() and len(found) == 36
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_a_quarter_without_closures_counts_none(spark):
+    shops = spark.createDataFrame([(i % 40_000, dt.date(2022, 1 + 3 * (i % 2), 1)) for i in range(80_000)], "shop_id bigint, q_start date")
+    sketches = shops.groupBy("q_start").agg(F.theta_sketch_agg("shop_id", closures.SKETCH_SIZE).alias("shops"))
+    empty = spark.createDataFrame([(dt.date(2022, 7, 1), None)], "q_start date, shops binary")
+    found = {(r[0].month, r[1].month): r[2] for r in closures.shops_closed_in_spans(sketches.unionByName(empty)).collect()}
+    assert found[7, 7] == 0.0 and len(found) == 6
+    assert found[1, 7] == found[1, 4] == pytest.approx(40_000, rel=0.05) and found[1, 1] == pytest.approx(20_000, rel=0.05)
+
+
 def disjoint_periods(rng: random.Random, shops: int) -> list[tuple]:
     rows = []
     for shop in range(shops):
