@@ -1,13 +1,11 @@
 """What several of the text operators share: staging tables in the shared folder, dealing rows
-into ranges of their key and numbering them, hashing words and shingles, and finding connected groups."""
+into ranges of their key, hashing words and shingles, and finding connected groups."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlespan.session import new_job_dir
@@ -73,30 +71,9 @@ class KeyRanges:
             lambda at, step: F.when(F.get(starts, at + step) <= key, at + step).otherwise(at))
 
 
-def numbered(df: DataFrame, scratch: Scratch, step: str, order: Sequence[str | Column], group: str | None = None) -> DataFrame:
-    """Add each row's ``position`` (from 0) among the rows of its ``group``, in ``order``, and their number ``rows``.
-
-    Rows are sorted across all tasks and saved with their place in their task; running totals over one row for
-    each group and task then give positions, so not even a group with most of the rows meets in one task. Values of
-    ``group`` must not be NULL.
-    """
-    groups = [group] if group else []
-    keys = [*groups, *order]
-    rows = scratch.save(
-        df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys)
-        .withColumn("__at", F.monotonically_increasing_id()).withColumn("__task", F.shiftright("__at", 33)), step)
-    runs = rows.groupBy(*groups, "__task").agg(F.min("__at").alias("__first"), F.count("*").alias("__n"))
-    whole = Window.partitionBy(*(groups or [F.lit(0)]))
-    before = F.sum("__n").over(whole.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1))
-    runs = runs.select(*groups, "__task", "__first", F.coalesce(before, F.lit(0)).alias("__before"), F.sum("__n").over(whole).alias("rows"))
-    return (rows.join(runs, [*groups, "__task"])
-            .withColumn("position", F.col("__before") + F.col("__at") - F.col("__first"))
-            .drop("__at", "__task", "__first", "__before"))
-
-
-def word_hashes(text: Column) -> Column:
+def word_hashes(text: Column, word: str = WORD) -> Column:
     """A 64-bit hash of each word of a text, in order; NULL text has no words."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(word), F.lit(0))
     return F.transform(words, lambda w: F.xxhash64(w))
 
 

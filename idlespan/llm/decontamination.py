@@ -7,8 +7,9 @@ and documents are looked up by size, against only those items small enough to fi
 keeps one hash more than a leaked item may lack, so that a document with none of them can't hold 80 %.
 Documents that hold one are verified against all of the item's shingles.
 
-Case and punctuation don't count. Items with fewer than five words are too short to tell a leak from ordinary prose and
-are not searched for; NULL and empty texts match nothing.
+An item with fewer than five words leaks where all its words stand in a row. Such a row can be ordinary prose: an item of one word
+is found in every document that uses it. In scripts written without spaces each character is a word.
+Case and punctuation don't count. NULL and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -23,21 +24,36 @@ from pyspark.sql import types as T
 
 from idlespan.llm.common import SHINGLE_WORDS, distinct_per_row, flat_lists, shingles, word_hashes
 
+#: Scripts written without spaces, and words in which their characters stand alone.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]\p{{M}}*|[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]+"
 CONTAINED = 0.8
 #: Items are searched in blocks of about this many shingles, which every task holds in memory.
 BLOCK_SHINGLES = 1 << 19
 
 
 class ItemIndex:
-    """Sketches of a block of items, in partitions by size."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]]) -> None:
-        self.ids = [i for i, _ in items]
-        self.sets = [s for _, s in items]
+    """Sketches of a block of items, in partitions by size; items too short for a shingle by their number of words.
+
+    ``items`` has the id of each, its number of words, and its distinct shingles in ascending order.
+    """
+
+    def __init__(self, items: list[tuple[int, int, np.ndarray]]) -> None:
+        self.ids = [i for i, _, _ in items]
+        self.sets = [s for _, _, s in items]
+        n_words = np.array([n for _, n, _ in items])
+        self.short = {}
+        for n in range(1, SHINGLE_WORDS):
+            members = np.flatnonzero(n_words == n)
+            if len(members):
+                hashes = np.array([self.sets[m][0] for m in members])
+                order = np.argsort(hashes, kind="stable")
+                self.short[n] = hashes[order], members[order]
         sizes = np.array([len(s) for s in self.sets])
+        magnitudes = np.where(n_words < SHINGLE_WORDS, -1, np.log2(sizes).astype(int))
         self.partitions = []
-        for magnitude in np.unique(np.log2(sizes).astype(int)):
-            members = np.flatnonzero(np.log2(sizes).astype(int) == magnitude)
+        for magnitude in np.unique(magnitudes[magnitudes >= 0]):
+            members = np.flatnonzero(magnitudes == magnitude)
             # Shingle sets are in ascending order, so a sketch is the beginning of one.
             sketches = [self.sets[m][:len(self.sets[m]) - self.needed(len(self.sets[m])) + 1] for m in members]
             hashes = np.concatenate(sketches)
@@ -73,18 +89,24 @@ class ItemIndex:
             shared = int((own[at] == wanted).sum())
             if shared >= self.needed(len(wanted)):
                 found.append((row, item, shared))
+        for n, (hashes, owners) in self.short.items():
+            runs, starts = distinct_per_row(*shingles(words, offsets, n))
+            low, high = np.searchsorted(hashes, runs, side="left"), np.searchsorted(hashes, runs, side="right")
+            for at in np.flatnonzero(high > low):
+                row = int(np.searchsorted(starts, at, side="right")) - 1
+                found += [(row, int(o), 1) for o in owners[low[at]:high[at]]]
         return found
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """The items, a bounded block at a time. Rows that repeat an ``item_id`` are items of their own."""
     block, held = [], 0
-    for row in benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).toLocalIterator():
+    for row in benchmark.select("item_id", word_hashes(F.col("text"), WORD).alias("words")).toLocalIterator():
         words = np.array(row["words"], np.int64)
-        if len(words) < SHINGLE_WORDS:
+        if not len(words):
             continue
-        values, _ = distinct_per_row(*shingles(words, np.array([0, len(words)])))
-        block.append((row["item_id"], values))
+        values, _ = distinct_per_row(*shingles(words, np.array([0, len(words)]), min(len(words), SHINGLE_WORDS)))
+        block.append((row["item_id"], len(words), values))
         held += len(values)
         if held >= BLOCK_SHINGLES:
             yield ItemIndex(block)
@@ -105,7 +127,7 @@ def _searched(docs: DataFrame, schema: T.StructType, index: ItemIndex,
                 words, offsets = flat_lists(part["__words"])
                 yield out(part.drop_columns(["__words"]), shared.value.search(words, offsets))
 
-    return docs.withColumn("__words", word_hashes(F.col("text"))).mapInArrow(run, schema)
+    return docs.withColumn("__words", word_hashes(F.col("text"), WORD)).mapInArrow(run, schema)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlespan.llm.common import Scratch, numbered
+from idlespan.llm.common import Scratch
+from idlespan.operators.ranks import saved_in_order, with_position
 
 RUN = 3
 #: Levels that a task grows at a time.
@@ -137,10 +138,11 @@ def verified_rows(leaves: DataFrame, height: int = HEIGHT) -> DataFrame:
     # A NULL source sorts before all others, and can be joined on, as an empty branch name.
     branch = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col("source"))).alias("branch")
     found = scratch.save(leaves.select(branch, "doc_id", F.col("leaf").alias("digest"), "received"), "leaves")
-    rows = numbered(found, scratch, "ordered", ["doc_id", "digest", "received"], "branch")
+    rows = with_position(saved_in_order(found, f"{scratch.folder}/ordered", ["doc_id", "digest", "received"], "branch"), "branch")
     levels = _grow(scratch.save(rows, "numbered"), height, scratch, "branch")
 
-    subroots = numbered(levels[-1].select(F.col("branch").alias("name"), "digest"), scratch, "subroots", ["name"])
+    subroots = levels[-1].select(F.col("branch").alias("name"), "digest")
+    subroots = with_position(saved_in_order(subroots, f"{scratch.folder}/subroots", ["name"]))
     upper = _grow(subroots.withColumn("branch", F.lit("")), height, scratch, "trunk")
     tops = upper[-1].select("branch", "position", F.array().cast(_ABOVE.split(" ", 1)[1]).alias("above"),
                             F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"))

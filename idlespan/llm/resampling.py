@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlespan.llm.common import Scratch, binary_rows, numbered
+from idlespan.llm.common import Scratch, binary_rows
+from idlespan.operators.ranks import saved_in_order, with_position
 
 #: Words are digits, small letters and all that isn't ASCII; a separator is found like a word.
 WORD_OR_SEPARATOR = re.compile(rb"[0-9a-z\x80-\xfe]+|\xff")
@@ -132,7 +133,8 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = PERCENT, least_
     scored = scratch.save(features.mapInArrow(weigh, "doc_id bigint, n_words bigint, n_features bigint, weight bigint")
                           .withColumn("score", F.col("weight") + noise), "scored")
     eligible = scored.where(F.col("n_words") >= least_words)
-    ranked = numbered(eligible, scratch, "ranked", [F.desc("score"), F.col("doc_id"), F.col("weight"), F.col("n_features")])
+    order = [F.desc("score"), F.col("doc_id"), F.col("weight"), F.col("n_features")]
+    ranked = with_position(saved_in_order(eligible, f"{scratch.folder}/ranked", order))
     drawn = F.col("position") < F.floor(F.col("rows") * percent / 100)
     return (ranked.withColumn("rank", F.when(drawn, F.col("position") + 1))
             .unionByName(scored.where(F.col("n_words") < least_words), allowMissingColumns=True)

@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idlespan.llm.common import shuffle_partitions
+from idlespan.llm.common import Scratch, shuffle_partitions
 
 BLOCK_BYTES = 1 << 24
 
@@ -32,10 +32,12 @@ def document_counts(spark: SparkSession, folder: str, separator: int, width: int
 
     ``start`` counts ids from the start of the file. ``n_tokens`` includes the separator; ids after a file's last separator
     are a document that is not ``closed``. Ids are unsigned, little-endian and ``width`` bytes wide; bytes at the
-    end that don't fill an id are ignored. Empty files have no documents.
+    end that don't fill an id are ignored. Empty files have no documents. Files whose names begin with ``_`` or ``.`` are unfinished
+    and not read.
     """
     system, path = open_folder(folder)
-    files = [(f.base_name, f.size // width) for f in system.get_file_info(fs.FileSelector(path)) if f.is_file]
+    files = [(f.base_name, f.size // width) for f in system.get_file_info(fs.FileSelector(path))
+             if f.is_file and f.base_name[0] not in "_."]
     step = block_bytes // width
     listed = spark.createDataFrame(files, "file string, ids bigint").where("ids > 0")
     blocks = (listed.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("ids") - 1) / step).cast("int"))))
@@ -55,11 +57,14 @@ def document_counts(spark: SparkSession, folder: str, separator: int, width: int
                 yield pa.RecordBatch.from_pylist([row | {"ends": ends + first, "open_end": bool(open_end)}], schema=schema)
 
     schema = pa.schema([("file", pa.string()), ("ids", pa.int64()), ("block", pa.int32()), ("ends", pa.list_(pa.int64())), ("open_end", pa.bool_())])
-    found = blocks.mapInArrow(scan, "file string, ids bigint, block int, ends array<bigint>, open_end boolean")
+    found = Scratch(spark, "separators").save(
+        blocks.mapInArrow(scan, "file string, ids bigint, block int, ends array<bigint>, open_end boolean"), "ends")
+    # Only a block's last end and its number of ends take part in the running scan over a file's blocks.
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return (found
-            .withColumn("carried", F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)))
-            .withColumn("docs", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
+    totals = (found.select("file", "block", F.array_max("ends").alias("last"), F.size("ends").alias("n"))
+              .select("file", "block", F.coalesce(F.max("last").over(before), F.lit(-1)).alias("carried"),
+                      F.coalesce(F.sum("n").over(before), F.lit(0)).alias("docs")))
+    return (found.join(totals, ["file", "block"])
             .select("*", F.posexplode("ends").alias("at", "end"))
             .withColumn("start", F.coalesce(F.get("ends", F.col("at") - 1), "carried") + 1)
             .select("file", (F.col("docs") + F.col("at")).alias("doc"), "start", (F.col("end") - F.col("start") + 1).alias("n_tokens"),

@@ -73,14 +73,14 @@ def decode_block(ranked: bytes, controls: bytes, data: bytes, n: int) -> np.ndar
     return np.frombuffer(ranked, "<u4")[decode_numbers(controls, data, n)]
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID, plain: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of whole texts: 16- or 32-bit little-endian ids, ended by ``end_id``.
 
     NULL and empty texts have the end id alone. ``tokenizer`` is a file of the ``tokenizers`` library that each
-    executor can read.
+    executor can read. With ``plain``, special tokens spelled out in a text are encoded as text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = text_encoder(tokenizer, plain)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -167,13 +167,12 @@ def read_documents(blocks: DataFrame) -> DataFrame:
         decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
-def tokenized_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write ``docs`` as token files in the shared folder and describe each document as read back.
+def tokenized_documents(docs: DataFrame, tokenizer: str | None = None, path: str | None = None) -> DataFrame:
+    """Write ``docs`` as token files to ``path`` and describe each document as read back.
 
-    ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    ``path`` must not exist yet; it defaults to a new folder in the shared one. ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    scratch = Scratch(docs.sparkSession, "tokens")
-    path = f"{scratch.folder}/files"
+    path = path or f"{Scratch(docs.sparkSession, 'tokens').folder}/files"
     write_token_files(docs, path, tokenizer)
     return read_documents(docs.sparkSession.read.schema(BLOCKS).parquet(path))

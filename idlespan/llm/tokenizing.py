@@ -26,24 +26,25 @@ REMEMBERED = 1_000_000
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SHOWN = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, bool], TextEncoder] = {}
 
 
 class TextEncoder(dict):
     """Ids of texts as little-endian unsigned integers of ``dtype``, for one tokenizer file.
 
-    As a dictionary it holds the ids of each piece met so far.
+    As a dictionary it holds the ids of each piece met so far. With ``plain``, a text that spells out a special token is ordinary text.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, plain: bool = False) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.pattern = PIECE if self.tokenizer.pre_tokenizer.pre_tokenize_str(" ") else WORD_PIECE
         self.alike: dict[str, bool] = {}
         # What the library must see in its text: special tokens, and the few ASCII characters that it cuts otherwise.
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special += [c for c in map(chr, range(0x80)) if not self._alike(c)]
 
     def _normalised(self, text: str) -> str:
@@ -80,8 +81,8 @@ class TextEncoder(dict):
         return list(map(self._encode, texts))
 
 
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, plain: bool = False) -> TextEncoder:
     """The encoder for a tokenizer file, kept for the life of the worker."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    if (path, plain) not in _encoders:
+        _encoders[path, plain] = TextEncoder(path, plain)
+    return _encoders[path, plain]

@@ -95,17 +95,18 @@ def fit(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, n_features: in
 
 
 def train(docs: DataFrame, toxic: DataFrame, prior: float) -> LinearModel:
-    """Fit a classifier on at most TOXIC_TEXTS texts named by ``toxic`` and UNLABELLED_TEXTS others.
+    """Fit a classifier on at most TOXIC_TEXTS texts named by ``toxic`` and UNLABELLED_TEXTS of all texts.
 
-    ``toxic`` has the ``doc_id`` of confirmed toxic texts. ``docs`` holds the texts to learn from. Texts are picked by a hash
+    ``toxic`` has the ``doc_id`` of confirmed toxic texts. ``docs`` holds the texts to learn from; drawn without regard to labels, they hold
+    toxic ones at the rate ``prior``. Texts are picked by a hash
     of their id, the same on every run. Without toxic texts every score is the prior.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     order = F.xxhash64("doc_id")
     marked = toxic.select("doc_id").distinct().orderBy(order).limit(TOXIC_TEXTS).withColumn("toxic", F.lit(True))
-    others = (docs.select("doc_id").join(toxic.select("doc_id").distinct(), "doc_id", "left_anti")
-              .orderBy(order).limit(UNLABELLED_TEXTS).withColumn("toxic", F.lit(False)))
-    picked = scratch.save(marked.unionByName(others), "picked")  # at most 12,000 ids
+    # Another hash, so that the two samples are drawn independently; a text may be in both.
+    unlabelled = docs.select("doc_id").orderBy(F.xxhash64(F.lit(1), "doc_id")).limit(UNLABELLED_TEXTS).withColumn("toxic", F.lit(False))
+    picked = scratch.save(marked.unionByName(unlabelled), "picked")  # at most 12,000 ids
     sample = scratch.save(
         docs.join(F.broadcast(picked), "doc_id").select("doc_id", "toxic", text_features(F.col("text")).alias("features")), "sample")
     n = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}

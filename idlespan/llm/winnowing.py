@@ -72,10 +72,12 @@ def with_fingerprint(df: DataFrame, text: str, out: str, gram: int = GRAM, windo
     # Order grams by their hash's upper bits, then from right to left.
     df = df.withColumn(keys, F.transform(hashes, lambda h, i: F.shiftleft(
         F.shiftrightunsigned(F.xxhash64(h), 2 + _POSITION_BITS), _POSITION_BITS).bitwiseOR(F.lit(_POSITION_MASK) - i)))
+    # Pad short texts to one window with keys that no gram exceeds.
+    padding = F.when(F.size(keys) > 0, F.greatest(F.lit(window) - F.size(keys), F.lit(0))).otherwise(0)
+    df = df.withColumn(keys, F.concat(F.col(keys), F.array_repeat(F.lit((1 << 63) - 1), padding)))
     for step in _spans(window):
         df = df.withColumn(keys, F.zip_with(
-            F.slice(keys, F.lit(1), F.greatest(F.size(keys) - step, F.least(F.size(keys), F.lit(1)))),
-            _later(F.col(keys), step), lambda a, b: F.least(a, b)))
+            F.slice(keys, F.lit(1), F.greatest(F.size(keys) - step, F.lit(0))), _later(F.col(keys), step), lambda a, b: F.least(a, b)))
     kept = F.transform(F.array_distinct(keys), lambda k: (F.lit(_POSITION_MASK) - k.bitwiseAND(_POSITION_MASK)).cast("int"))
     picked = F.transform(kept, lambda p: F.struct(p.alias("position"), F.get(F.col(hashes), p).alias("hash")))
     return df.withColumn(out, picked).drop(hashes, keys)

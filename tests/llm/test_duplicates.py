@@ -37,11 +37,20 @@ def test_pairs_whose_ids_have_equal_hash_sums(spark):
 
 
 def test_leaked_items(spark, documents, no_documents, texts):
-    items = {1: prose(2, 60)[20:200], 2: prose(99, 30), 3: "one two", 4: None, 5: (texts[12] or "")[9000:9150].upper()}
+    items = {1: prose(2, 60)[20:200], 2: prose(99, 30), 3: "one two", 4: None, 5: (texts[12] or "")[9000:9150].upper(), 6: "", 7: "two, THREE",
+             8: "one three", 9: "字字", 10: "字字字字字字", 11: "one"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
-    wanted = {(d, i) for d, text in texts.items() for i, item in items.items()
-              if i in (1, 2, 5) and len(shingle_set(text) & shingle_set(item)) >= 0.8 * len(shingle_set(item))}
-    assert {(9, 1), (10, 1), (12, 5)} <= wanted
+
+    def runs(text: str | None, n: int) -> set[tuple[str, ...]]:
+        words = re.findall(r"字|[^\W_字]+", (text or "").lower())
+        return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+    def leaked(text: str | None, item: str | None) -> bool:
+        n = min(5, len(re.findall(r"字|[^\W_字]+", item or "")))
+        return n > 0 and len(runs(text, n) & runs((item or "").lower(), n)) >= 0.8 * len(runs(item, n))
+
+    wanted = {(d, i) for d, text in texts.items() for i, item in items.items() if leaked(text, item)}
+    assert {(9, 1), (10, 1), (12, 5), (8, 3), (8, 7), (11, 9), (11, 10), (7, 11), (8, 11)} <= wanted and (8, 8) not in wanted
     assert {(r.doc_id, r.item_id) for r in leaks(documents, benchmark).collect()} == wanted
     clean = clean_documents(documents, benchmark)
     assert clean.columns == documents.columns

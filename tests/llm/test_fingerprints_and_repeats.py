@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import struct
 
 import numpy as np
+import xxhash
 
 from idlespan.llm.repeated_passages import LENGTH, without_repeats
 from idlespan.llm.suffix_arrays import common_prefixes, packed, suffix_array
@@ -40,6 +43,30 @@ def test_rightmost_of_equal_minima_is_kept(spark):
     assert [m.position for m in row.marks] == list(range(WINDOW - 1, 11 - GRAM + 1))
 
 
+def plain_winnowing(text: str) -> list[tuple[int, int]]:
+    """Positions and hashes of the kept grams, one window after another."""
+    turn = lambda x, by: (x << by | x >> 64 - by) & (1 << 64) - 1
+    tokens = [xxhash.xxh64_intdigest(t.encode(), 42) for t in text.split()]
+    tokens += [0] * (GRAM - len(tokens)) if tokens else []
+    hashes = []
+    for at in range(len(tokens) - GRAM + 1):
+        value = 0
+        for token in tokens[at:at + GRAM]:
+            value = turn(value, 1) ^ token
+        hashes.append(value)
+    rank = lambda i: (xxhash.xxh64_intdigest(struct.pack("<Q", hashes[i]), 42) >> 33, -i)
+    kept = [min(range(at, min(at + WINDOW, len(hashes))), key=rank) for at in range(max(len(hashes) - WINDOW + 1, min(len(hashes), 1)))]
+    return [(i, hashes[i]) for i in dict.fromkeys(kept)]
+
+
+def test_fingerprints_equal_plain_winnowing(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(n)) for n in range(21) for _ in range(6)]
+    rows = with_fingerprint(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "marks").collect()
+    for row in rows:
+        assert [(m.position, m.hash % (1 << 64)) for m in row.marks] == plain_winnowing(row.t)
+
+
 def test_suffix_array_is_sorted():
     rng = np.random.default_rng(3)
     for size in (1, 2, 30, 200):

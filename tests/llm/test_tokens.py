@@ -36,6 +36,7 @@ def test_documents_span_blocks(spark, tmp_path):
     files = {"a": [1, 2, 9, 9, 3, 4, 5, 6, 7, 8, 9], "b": [1] * 20, "c": [], "d": [9]}
     for name, ids in files.items():
         np.array(ids, "<u2").tofile(tmp_path / name)
+    np.array([1, 9] * 5, "<u2").tofile(tmp_path / "_left by a task that failed")
     rows = document_counts(spark, str(tmp_path), separator=9, block_bytes=6).orderBy("file", "doc").collect()
     assert [tuple(r) for r in rows] == [
         ("a", 0, 0, 3, True), ("a", 1, 3, 1, True), ("a", 2, 4, 7, True), ("b", 0, 0, 20, False), ("d", 0, 0, 1, True)]
