@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed_documents(docs)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and describe each document in them."""
-    return tokenized_documents(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Write token files to ``target``, a new folder, and describe each document in them."""
+    return tokenized_documents(docs, path=target)
 
 
 STAGES = [
@@ -51,12 +51,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``.
+
+    The token files, the pipeline's product, are written to ``target``, which must not exist yet (by default, to a new folder in the shared one).
+    Returns a row for each document in them.
+    """
     scratch = Scratch(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = scratch.save(stage(spark, docs, sf_dir), f"stage-{number}")
-        if number > 1:
+        more = {"target": target} if stage is write_tokens else {}
+        docs = scratch.save(stage(spark, docs, sf_dir, **more), f"stage-{number}")
+        if number:
             scratch.remove(f"stage-{number - 1}")
     return docs
