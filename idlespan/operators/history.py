@@ -33,6 +33,7 @@ def status_history(
     end_date: dt.date = END_DATE,
     as_of: dt.date | None = None,
     with_last_day: bool = False,
+    ignore_later: bool = True,
 ) -> DataFrame:
     """The open/closed type 2 dimension of each entity: ``keys, status, valid_from, valid_to``.
 
@@ -42,7 +43,7 @@ def status_history(
     entity with ``g`` gaps has ``2g + 1`` rows.
 
     By default the last period stays open until ``end_date``, whatever the final silence.
-    With ``as_of``, days after it are ignored, and an entity whose last day ``d`` has
+    With ``as_of``, days after it are ignored unless ``ignore_later`` is off, and an entity whose last day ``d`` has
     ``as_of - d >= min_gap_days`` is closed from ``d + 1`` until ``end_date``.
 
     With ``with_last_day`` a ``last_day`` column holds the entity's last activity day on its
@@ -52,7 +53,7 @@ def status_history(
     check_threshold(min_gap_days)
     ks = keys_of(keys)
     end = F.lit(end_date)
-    if as_of is not None:
+    if as_of is not None and ignore_later:
         days = days.where(F.col(day_col) <= F.lit(as_of))
     if as_of is not None or with_last_day:
         days = days.withColumn("_last_day", F.max(day_col).over(Window.partitionBy(*ks)))

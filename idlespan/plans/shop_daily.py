@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlespan.functions.dates import CLOSED, STATUSES
+from idlespan.functions.dates import CLOSED, OPEN, STATUSES
 from idlespan.operators import (
     activity_gaps as gaps_op,
     closures_per_entity,
@@ -267,22 +267,16 @@ def open_counts_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
     Late rows add trading days, which can open a shop earlier than was known, or close a silence that
     ended later. Returns ``quarter, q_start, n_published, n_now, n_added, n_removed``, one row per quarter.
 
-    A shop is open on a day if its trading days around that day lie less than the threshold apart, or none
-    follows. So each row of the log is held against the reporting calendar, which has a row for each quarter
-    and is broadcast, and shrinks to those two days per shop and quarter before anything moves.
+    Every version of every open period carries the load times between which it was known. The versions that hold a quarter's first
+    day are looked up once; those known at the quarter's end give the published count, those that still hold today's.
     """
     quarters = report_quarters(spark, tables_dir)
-    daily = read_table(spark, tables_dir, "shop_daily", KEY, "trans_date", "reported_at").dropna(subset=[KEY, "trans_date"])
-    day, start = F.col("trans_date"), F.col("q_start")
-    published = F.col("reported_at") < F.to_timestamp_ltz(F.concat(F.add_months(start, 3).cast("string"), F.lit(" 00:00:00Z")))
-
-    def is_open(known: Column) -> Column:
-        before, after = F.max(F.when(known & (day <= start), day)), F.min(F.when(known & (day >= start), day))
-        return before.isNotNull() & (after.isNull() | (F.datediff(after, before) < THRESHOLD))
-
+    versions = shop_status_bitemporal(spark, tables_dir).where(F.col("status") == OPEN)
+    published_at = F.to_timestamp_ltz(F.concat(F.add_months("q_start", 3).cast("string"), F.lit(" 00:00:00Z")))
+    published = (F.col("known_from") < published_at) & (F.col("known_until").isNull() | (F.col("known_until") >= published_at))
     shops = (
-        daily.join(F.broadcast(quarters.select("q_start")))
-        .groupBy(KEY, "q_start").agg(is_open(published).alias("then"), is_open(F.lit(True)).alias("now"))
+        status_as_of_op(versions, quarters.select("q_start"), "q_start")
+        .groupBy(KEY, "q_start").agg(F.bool_or(published).alias("then"), F.bool_or(F.col("known_until").isNull()).alias("now"))
     )
     counts = shops.groupBy("q_start").agg(
         F.count_if("then").alias("n_published"), F.count_if("now").alias("n_now"),

@@ -72,7 +72,7 @@ def like_for_like_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarters = report_quarters(spark, tables_dir)
     year_before = quarters.select(F.add_months("q_start", 12).alias("q_start"))
     compared = quarters.join(year_before, "q_start", "left_semi")
-    history = status_history(combined_days(spark, tables_dir), KEY, DAY, THRESHOLD, as_of=SILENCE_AS_OF)
+    history = status_history(combined_days(spark, tables_dir), KEY, DAY, THRESHOLD, as_of=SILENCE_AS_OF, ignore_later=False)
     # Closures lie between open periods, so a quarter without one lies in a single period.
     whole = status_as_of(history.where(F.col("status") == OPEN), quarters.select("q_start"), "q_start").where(
         F.col("valid_to") >= F.date_sub(F.add_months("q_start", 3), 1))

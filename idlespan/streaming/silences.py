@@ -96,6 +96,8 @@ def run_silence_stream(
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/ends/batch={batch_id}")
 
+    # A table without rows, for readers that come before any day has arrived.
+    rows.sparkSession.createDataFrame([], out).write.mode("ignore").parquet(f"{root}/ends/batch=-1")
     with _rocks_db(rows.sparkSession):
         ends = known.groupBy(key).transformWithState(SpanEnds(key, min_gap_days), out, "Update", "None")
         (ends.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{root}/checkpoint")
