@@ -18,15 +18,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idlespan.llm.common import SHINGLE_WORDS, distinct_per_row, flat_lists, shingles, word_hashes
 
-#: Scripts written without spaces, and words in which their characters stand alone.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{UNSPACED}]\p{{M}}*|[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]+"
+#: Code points of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{2FDF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+#: Words of texts with such scripts, whose letters stand alone.
+LETTER_OR_WORD = rf"[\p{{L}}\p{{N}}&&[{UNSPACED}]]\p{{M}}*|[\p{{L}}\p{{N}}\p{{M}}&&[^{UNSPACED}]]+"
+
 CONTAINED = 0.8
 #: Items are searched in blocks of about this many shingles, which every task holds in memory.
 BLOCK_SHINGLES = 1 << 19
@@ -98,10 +100,15 @@ class ItemIndex:
         return found
 
 
+def _words(text: Column) -> Column:
+    """Hashes of a text's words, in order. The slower search for single letters runs only where a text has some."""
+    return F.when(text.rlike(f"[{UNSPACED}]"), word_hashes(text, LETTER_OR_WORD)).otherwise(word_hashes(text))
+
+
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """The items, a bounded block at a time. Rows that repeat an ``item_id`` are items of their own."""
     block, held = [], 0
-    for row in benchmark.select("item_id", word_hashes(F.col("text"), WORD).alias("words")).toLocalIterator():
+    for row in benchmark.select("item_id", _words(F.col("text")).alias("words")).toLocalIterator():
         words = np.array(row["words"], np.int64)
         if not len(words):
             continue
@@ -127,7 +134,7 @@ def _searched(docs: DataFrame, schema: T.StructType, index: ItemIndex,
                 words, offsets = flat_lists(part["__words"])
                 yield out(part.drop_columns(["__words"]), shared.value.search(words, offsets))
 
-    return docs.withColumn("__words", word_hashes(F.col("text"), WORD)).mapInArrow(run, schema)
+    return docs.withColumn("__words", _words(F.col("text"))).mapInArrow(run, schema)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
