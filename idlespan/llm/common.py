@@ -13,6 +13,8 @@ from idlespan.session import new_job_dir
 #: A word is a run of letters, digits and combining marks; case is ignored.
 WORD = r"[\p{L}\p{N}\p{M}]+"
 SHINGLE_WORDS = 5
+#: Places among which a join spreads the rows of one key.
+SPREAD = 32
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,6 +130,16 @@ def binary_rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
         pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(raw)]).cast(pa.binary())
 
 
+def spread_join(many: DataFrame, one: DataFrame, key: str, by: str) -> DataFrame:
+    """Join ``one``, which has one row for each ``key``, to ``many``, where a single key may have most rows.
+
+    Rows of a key are dealt to SPREAD places by their column ``by``, and its row of ``one`` goes to each of them.
+    """
+    place = F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int")
+    return (many.withColumn("__place", place)
+            .join(one.withColumn("__place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), [key, "__place"]).drop("__place"))
+
+
 def connected_groups(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Smallest member of the connected group of each node: columns ``node``, ``group``.
 
@@ -142,8 +154,7 @@ def connected_groups(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame
     while True:
         near = both(links)
         least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = (near.where("b > a").join(least, "a")
-                  .select(F.col("b").alias("a"), F.col("low").alias("b")))
+        larger = spread_join(near.where("b > a"), least, "a", "b").select(F.col("b").alias("a"), F.col("low").alias("b"))
         down = larger.where("a <> b").distinct()
         low = down.groupBy("a").agg(F.min("b").alias("low"))
         smaller = (down.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -151,7 +162,8 @@ def connected_groups(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame
         step += 1
         links = scratch.save(smaller.where("a <> b").distinct(), f"{name}-{step}")
         scratch.remove(f"{name}-{step - 1}")
-        now = links.agg(F.count("*"), F.count_distinct("a"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        # Two independent hashes, about 100 bits together, tell the links of two steps apart.
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40)), F.bit_xor(F.xxhash64("b", "a"))).first()
         if now == before or not now[0]:
             break
         before = now

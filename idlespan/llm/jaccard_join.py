@@ -14,7 +14,7 @@ for one; pairs are counted where they are found and never written out.
 
 Case and punctuation don't count. A text with fewer than five words is one shingle; texts without
 words have no shingles and are linked to nothing. Rows without ``doc_id`` are left out; rows that repeat one
-count as copies if their texts are equal.
+count as copies if their texts are equal. Ids should name one text: of different texts under one id, ``distinct_documents`` keeps one.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from idlespan.llm.common import (
-    Scratch, binary_rows, connected_groups, distinct_per_row, flat_lists, mix, shingles, shuffle_partitions, word_hashes)
+    Scratch, binary_rows, connected_groups, distinct_per_row, flat_lists, mix, shingles, shuffle_partitions, spread_join,
+    word_hashes)
 
 SIMILAR = 0.8
 BANDS, BAND_VALUES = 32, 4
@@ -225,7 +226,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = classes.select("doc_id", "signature")
     families = connected_groups(_likely_links(heads, scratch), scratch, "likely")
     sizes = families.groupBy("group").agg(F.count("*").alias("n"))
-    families = scratch.save(families.join(sizes, "group").join(classes.select(F.col("doc_id").alias("node"), "copies"), "node"), "families")
+    families = scratch.save(spread_join(families, sizes, "group", "node").join(classes.select(F.col("doc_id").alias("node"), "copies"), "node"), "families")
 
     def whole(ids: pa.Array, values: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([ids, binary_rows(values, starts)], ["doc_id", "payload"])
